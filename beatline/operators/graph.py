@@ -100,3 +100,80 @@ def rank_components(components: DataFrame, from_zero: bool = False) -> DataFrame
     ranked = sizes.withColumn("component_rank",
                               (F.row_number().over(w) - 1 + start).cast("int"))
     return components.join(ranked, on=["scope", "component"])
+
+
+def weighted_edges(edges: DataFrame) -> DataFrame:
+    """Both directions of every weighted edge: (scope, src, dst, w)."""
+    e = edges.select("scope", "src", "dst", F.col("weight").cast("double").alias("w"))
+    return e.unionByName(e.select("scope", F.col("dst").alias("src"), F.col("src").alias("dst"), "w"))
+
+
+def modularity(labels: DataFrame, edges: DataFrame, resolution: float = 1.0) -> DataFrame:
+    """Weighted modularity per scope of a labelling (scope, node, comm)."""
+    both = weighted_edges(edges)
+    m = both.groupBy("scope").agg((F.sum("w") / 2).alias("m"))
+    deg = both.groupBy("scope", F.col("src").alias("node")).agg(F.sum("w").alias("k"))
+    lab = labels.select("scope", "node", "comm")
+    inside = (both.join(lab.withColumnsRenamed({"node": "src", "comm": "c1"}), on=["scope", "src"])
+              .join(lab.withColumnsRenamed({"node": "dst", "comm": "c2"}), on=["scope", "dst"])
+              .where(F.col("c1") == F.col("c2")).groupBy("scope").agg((F.sum("w") / 2).alias("lin")))
+    tot = (deg.join(lab, on=["scope", "node"]).groupBy("scope", "comm").agg(F.sum("k").alias("t"))
+           .groupBy("scope").agg(F.sum(F.col("t") * F.col("t")).alias("t2")))
+    return (m.join(inside, on="scope", how="left").join(tot, on="scope")
+            .select("scope", (F.coalesce("lin", F.lit(0.0)) / F.col("m")
+                              - F.lit(resolution) * F.col("t2") / (4 * F.col("m") * F.col("m")))
+                    .alias("modularity")))
+
+
+def louvain(nodes: DataFrame, edges: DataFrame, resolution: float = 1.0, seed: int = 42,
+            max_rounds: int = 8) -> DataFrame:
+    """Weighted Louvain local moving, run in parallel over all scopes.
+
+    Every round each node computes the modularity gain of joining each
+    neighbouring community (one join and one aggregation) and moves to the
+    best one if the gain is positive.  Only the nodes of one hashed half move
+    in a round, alternating, so two neighbours never swap back and forth.
+    Labels are checkpointed each round; the loop ends after two quiet rounds.
+    Returns (scope, node, comm) with comm = a node key of the community.
+    """
+    both = cut_lineage(weighted_edges(edges))
+    m = both.groupBy("scope").agg((F.sum("w") / 2).alias("m"))
+    deg = both.groupBy("scope", F.col("src").alias("node")).agg(F.sum("w").alias("k"))
+    base = cut_lineage(nodes.select("scope", "node").join(deg, on=["scope", "node"], how="left")
+                       .join(m, on="scope", how="left")
+                       .withColumn("k", F.coalesce("k", F.lit(0.0)))
+                       .withColumn("half", F.pmod(F.xxhash64(F.lit(seed), "node"), F.lit(2))))
+    labels = cut_lineage(base.select("scope", "node", F.col("node").alias("comm")))
+    quiet = 0
+    for rnd in range(max_rounds):
+        lab = labels
+        totals = (lab.join(base, on=["scope", "node"]).groupBy("scope", "comm")
+                  .agg(F.sum("k").alias("sigma")))
+        links = (both.join(lab.withColumnsRenamed({"node": "dst"}), on=["scope", "dst"])
+                 .groupBy("scope", "src", "comm").agg(F.sum("w").alias("k_in"))
+                 .withColumnRenamed("src", "node"))
+        me = lab.join(base, on=["scope", "node"]).withColumnRenamed("comm", "own")
+        own_in = links.join(me.select("scope", "node", "own"), on=["scope", "node"]) \
+            .where(F.col("comm") == F.col("own")).select("scope", "node", F.col("k_in").alias("k_own"))
+        cand = (links.join(me, on=["scope", "node"]).where(F.col("comm") != F.col("own"))
+                .join(own_in, on=["scope", "node"], how="left")
+                .join(totals, on=["scope", "comm"])
+                .join(totals.withColumnsRenamed({"comm": "own", "sigma": "sigma_own"}),
+                      on=["scope", "own"]))
+        gain = ((F.col("k_in") - F.coalesce("k_own", F.lit(0.0))) / F.col("m")
+                - F.lit(resolution) * F.col("k")
+                * (F.col("sigma") - (F.col("sigma_own") - F.col("k"))) / (2 * F.col("m") * F.col("m")))
+        best = (cand.where(F.col("half") == rnd % 2).withColumn("gain", gain)
+                .where(F.col("gain") > 1e-12)
+                .groupBy("scope", "node").agg(
+                    F.max_by("comm", F.struct(F.col("gain"), -F.xxhash64("comm"), F.col("comm")))
+                    .alias("new")))
+        step = cut_lineage(lab.join(best, on=["scope", "node"], how="left").select(
+            "scope", "node", F.coalesce("new", "comm").alias("comm"),
+            F.col("new").isNotNull().alias("moved")))
+        moved = step.where("moved").count()
+        labels = step.drop("moved")
+        quiet = quiet + 1 if moved == 0 else 0
+        if quiet >= 2:
+            break
+    return labels

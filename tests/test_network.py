@@ -116,3 +116,39 @@ def test_summary_and_associates(spark):
     assert kinds == sorted(kinds, key=lambda k: k != "repeat")
     acc = pl.synthesize_accused(spark, base)
     assert acc.count() > 0
+
+
+def test_louvain_planted(spark):
+    from beatline.operators import graph as g
+    # Two 5-cliques joined by one light edge, plus an isolated pair.
+    rows = []
+    for base_, tag in ((0, "a"), (10, "b")):
+        ns = [f"{tag}{i}" for i in range(5)]
+        for i in range(5):
+            for j in range(i + 1, 5):
+                rows.append(("s", ns[i], ns[j], 3))
+    rows.append(("s", "a0", "b0", 1))
+    edges = spark.createDataFrame(rows, "scope string, src string, dst string, weight long")
+    names = sorted({r[1] for r in rows} | {r[2] for r in rows})
+    nodes = spark.createDataFrame([("s", n) for n in names], "scope string, node string")
+    lab = {r.node: r.comm for r in g.louvain(nodes, edges).collect()}
+    assert len({lab[f"a{i}"] for i in range(5)}) == 1
+    assert len({lab[f"b{i}"] for i in range(5)}) == 1
+    assert lab["a0"] != lab["b0"]
+    q = g.modularity(g.louvain(nodes, edges), edges).first().modularity
+    single = spark.createDataFrame([("s", n, n) for n in names], "scope string, node string, comm string")
+    assert q > g.modularity(single, edges).first().modularity and q > 0.3
+
+
+def test_communities_stay_in_components(spark):
+    base = data_dir("sf0.001")
+    rows = nw.louvain_communities(spark, base).collect()
+    by_comm = defaultdict(set)
+    for r in rows:
+        by_comm[r.community].add(r.component)
+        if r.component_size < 3:
+            assert r.community.startswith("comp_")
+    assert all(len(v) == 1 for v in by_comm.values())
+    view = nw.network_view(spark, base).collect()
+    assert {r.kind for r in view} == {"node", "edge"}
+    assert all(r.weight >= 2 for r in view if r.kind == "edge")
