@@ -300,7 +300,162 @@ def fit_series(pdf: pd.DataFrame) -> pd.DataFrame:
                                       "actual", "predicted"])
 
 
-def fitted_models(series: DataFrame) -> DataFrame:
-    """Run the per-series solvers over every eligible series."""
+def fitted_models(series: DataFrame, buckets: int | None = None) -> DataFrame:
+    """Run the solvers over every eligible series, many series per pandas call.
+
+    Series are grouped into hash buckets; a bucket holds about
+    series/buckets whole series (each bounded by its months of history), and
+    the boosted-trees learner then advances all series of a bucket together.
+    """
+    spark = series.sparkSession
+    b = buckets or 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     s = series.where(F.col("eligible")).select(*SERIES, "month", "cases")
-    return s.groupBy(*SERIES).applyInPandas(fit_series, schema=MODEL_SCHEMA)
+    s = s.withColumn("_bucket", F.pmod(F.xxhash64(*SERIES), F.lit(b)))
+    # An explicit partition count: adaptive execution would otherwise merge the
+    # small input into one partition and run every solver in a single worker.
+    s = s.repartition(b, "_bucket")
+    return s.groupBy("_bucket").applyInPandas(
+        lambda pdf: fit_series_batch(pdf.drop(columns=["_bucket"])), schema=MODEL_SCHEMA)
+
+
+# ------------------------------------------------- boosted trees, many series at once
+
+def boost_many(Xs: list, ys: list, Xqs: list, trees: int = 200, depth: int = 3,
+               rate: float = 0.05) -> list:
+    """Gradient-boosted depth-``depth`` trees fitted separately for each series.
+
+    All series advance together: every level of every tree finds, for each
+    series and node, the best split over all features and thresholds with
+    array operations over (series, rows, nodes), so the Python overhead is
+    paid once per level instead of once per series and node.
+    """
+    S = len(Xs)
+    F_ = Xs[0].shape[1]
+    N = max(len(y) for y in ys)
+    Q = max(len(q) for q in Xqs)
+    X = np.zeros((S, N, F_))
+    y = np.zeros((S, N))
+    mask = np.zeros((S, N), dtype=bool)
+    Xq = np.zeros((S, Q, F_))
+    for s in range(S):
+        n = len(ys[s])
+        X[s, :n], y[s, :n], mask[s, :n] = Xs[s], ys[s], True
+        Xq[s, :len(Xqs[s])] = Xqs[s]
+    cnt = mask.sum(1)
+    base = np.where(cnt > 0, (y * mask).sum(1) / np.maximum(cnt, 1), 0.0)
+    pred = np.repeat(base[:, None], N, axis=1)
+    out = np.repeat(base[:, None], Q, axis=1)
+    # Per feature: row order by value within each series (masked rows last).
+    orders, xs_sorted, gap_ok = [], [], []
+    for j in range(F_):
+        v = np.where(mask, X[:, :, j], np.inf)
+        o = np.argsort(v, axis=1, kind="mergesort")
+        xs = np.take_along_axis(v, o, axis=1)
+        orders.append(o)
+        xs_sorted.append(xs)
+        ok = np.zeros((S, N), dtype=bool)
+        ok[:, :-1] = (xs[:, :-1] < xs[:, 1:]) & np.isfinite(xs[:, 1:])
+        gap_ok.append(ok)
+    srow = np.arange(S)[:, None]
+    for _ in range(trees):
+        r = np.where(mask, y - pred, 0.0)
+        node = np.zeros((S, N), dtype=np.int64)
+        qnode = np.zeros((S, Q), dtype=np.int64)
+        for level in range(depth):
+            K = 2 ** level
+            onehot = (node[:, :, None] == np.arange(K)[None, None, :]) & mask[:, :, None]
+            tot_g = (onehot * r[:, :, None]).sum(1)            # (S, K)
+            tot_n = onehot.sum(1)                               # (S, K)
+            best_gain = np.full((S, K), 1e-12)
+            best_f = np.full((S, K), -1)
+            best_t = np.zeros((S, K))
+            ks = np.arange(K)[None, None, :]
+            for j in range(F_):
+                o = orders[j]
+                oh = (node[srow, o][:, :, None] == ks) & mask[srow, o][:, :, None]
+                rs = r[srow, o][:, :, None] * oh
+                gl = np.cumsum(rs, axis=1)
+                nl = np.cumsum(oh, axis=1)
+                nr = tot_n[:, None, :] - nl
+                with np.errstate(divide="ignore", invalid="ignore"):
+                    gain = (gl ** 2 / nl + (tot_g[:, None, :] - gl) ** 2 / nr
+                            - tot_g[:, None, :] ** 2 / np.maximum(tot_n[:, None, :], 1))
+                valid = gap_ok[j][:, :, None] & (nl > 0) & (nr > 0)
+                gain = np.where(valid, gain, -np.inf)
+                i = gain.argmax(axis=1)                          # (S, K)
+                g = gain[srow, i, np.arange(K)[None, :]]
+                better = g > best_gain
+                xs = xs_sorted[j]
+                thr = (xs[srow, i] + xs[srow, np.minimum(i + 1, N - 1)]) / 2.0
+                best_gain = np.where(better, g, best_gain)
+                best_f = np.where(better, j, best_f)
+                best_t = np.where(better, thr, best_t)
+            f_row = best_f[srow, node]
+            t_row = best_t[srow, node]
+            x_row = np.take_along_axis(X, np.maximum(f_row, 0)[:, :, None], axis=2)[:, :, 0]
+            node = node * 2 + ((f_row >= 0) & (x_row > t_row))
+            f_q = best_f[srow, qnode]
+            t_q = best_t[srow, qnode]
+            x_q = np.take_along_axis(Xq, np.maximum(f_q, 0)[:, :, None], axis=2)[:, :, 0]
+            qnode = qnode * 2 + ((f_q >= 0) & (x_q > t_q))
+        L = 2 ** depth
+        leaf_oh = (node[:, :, None] == np.arange(L)[None, None, :]) & mask[:, :, None]
+        leaf_sum = (leaf_oh * r[:, :, None]).sum(1)
+        leaf_cnt = leaf_oh.sum(1)
+        leaf_val = np.where(leaf_cnt > 0, leaf_sum / np.maximum(leaf_cnt, 1), 0.0)
+        pred += rate * leaf_val[srow, node]
+        out += rate * leaf_val[srow, qnode]
+    return [out[s, :len(Xqs[s])] for s in range(S)]
+
+
+def _boost_inputs(y: np.ndarray, months: np.ndarray, targets: list[int]):
+    first = min(targets)
+    train_t = list(range(SEASON, first))
+    if len(train_t) < 12:
+        return None
+    X = np.array([_features(y, months, t) for t in train_t])
+    ext = np.append(y, 0.0)
+    ext_months = np.append(months, months[-1] % 12 + 1)
+    Xq = np.array([_features(ext, ext_months, t) for t in targets])
+    return X, y[train_t], Xq
+
+
+def fit_series_batch(pdf: pd.DataFrame) -> pd.DataFrame:
+    """All fitted models for every series in ``pdf`` (one hash bucket of series)."""
+    out = []
+    jobs, meta = [], []
+    for (d, g), part in pdf.groupby(["district", "crime_group"], sort=False):
+        part = part.sort_values("month")
+        y = part["cases"].to_numpy(dtype=float)
+        months_no = pd.to_datetime(part["month"]).dt.month.to_numpy()
+        months = list(part["month"])
+        n = len(y)
+        train, test = y[:n - HOLDOUT], y[n - HOLDOUT:]
+        next_month = (pd.Timestamp(months[-1]) + pd.DateOffset(months=1)).date()
+        preds = {"HoltWinters": holt_winters_forecast(train, HOLDOUT),
+                 "SARIMA": sarima_forecast(train, HOLDOUT)}
+        nexts = {"HoltWinters": holt_winters_forecast(y, 1)[0], "SARIMA": sarima_forecast(y, 1)[0]}
+        for model in preds:
+            for i in range(HOLDOUT):
+                out.append((d, g, model, "holdout", months[n - HOLDOUT + i], float(test[i]),
+                            float(preds[model][i])))
+            out.append((d, g, model, "next", next_month, None, float(nexts[model])))
+        hold = _boost_inputs(y, months_no, list(range(n - HOLDOUT, n)))
+        nxt = _boost_inputs(np.append(y, 0.0), np.append(months_no, next_month.month), [n])
+        for kind, inp, fallback in (("holdout", hold, train[-HOLDOUT:].mean()),
+                                    ("next", nxt, y[-HOLDOUT:].mean())):
+            rows = ([(months[n - HOLDOUT + i], float(test[i])) for i in range(HOLDOUT)]
+                    if kind == "holdout" else [(next_month, None)])
+            if inp is None:
+                for (m, a) in rows:
+                    out.append((d, g, "BoostedTrees", kind, m, a, float(fallback)))
+            else:
+                jobs.append(inp)
+                meta.append((d, g, kind, rows))
+    if jobs:
+        res = boost_many([j[0] for j in jobs], [j[1] for j in jobs], [j[2] for j in jobs])
+        for (d, g, kind, rows), p in zip(meta, res):
+            for (m, a), v in zip(rows, p):
+                out.append((d, g, "BoostedTrees", kind, m, a, float(v)))
+    return pd.DataFrame(out, columns=["district", "crime_group", "model", "kind", "month",
+                                      "actual", "predicted"])
