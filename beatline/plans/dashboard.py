@@ -347,3 +347,45 @@ SELECT (SELECT count(*) FROM geo) AS groups,
        (SELECT count(*) FROM (SELECT DISTINCT district_name, unit_name, crime_group_name,
                                      crime_year, gravity FROM c)) AS all_groups
 """
+
+
+def map_severity(gravity, n):
+    """critical for heinous groups or 50+ cases, high 20+, medium 5+, else low."""
+    return (F.when((gravity == "Heinous") | (n >= 50), "critical").when(n >= 20, "high")
+            .when(n >= 5, "medium").otherwise("low"))
+
+
+def map_markers(spark: SparkSession, base: str, district=None, crime_group=None,
+                category: str = "ALL", limit: int = 2500) -> DataFrame:
+    """Geo groups inside the map box with map category and severity, largest first."""
+    g = _geo_groups(spark, base).where(in_box(F.col("avg_latitude"), F.col("avg_longitude"),
+                                              MAP_LAT, MAP_LON))
+    if district is not None:
+        g = g.where(F.col("district_name") == district)
+    if crime_group is not None:
+        g = g.where(F.col("crime_group_name") == crime_group)
+    g = g.withColumn("category", crime_category(F.col("crime_group_name")))
+    if category and category != "ALL":
+        g = g.where(F.col("category") == category)
+    g = g.withColumn("severity", map_severity(F.col("gravity"), F.col("n")))
+    order = [F.desc("n"), *[F.asc_nulls_last(k) for k in GEO_KEYS]]
+    return g.orderBy(*order).limit(min(int(limit), 5000))
+
+
+MAP_MARKERS_SQL = GEO_GROUPS_SQL + """
+SELECT district_name, unit_name, crime_group_name, crime_year, gravity, n, lat AS avg_latitude,
+       lon AS avg_longitude,
+  CASE WHEN upper(crime_group_name) LIKE '%THEFT%' THEN 'THEFT'
+       WHEN upper(crime_group_name) LIKE '%BURGLARY%' THEN 'BURGLARY'
+       WHEN regexp_matches(upper(crime_group_name), 'ROBBERY|DACOITY|MURDER|HOMICIDE|HEINOUS|RIOTS')
+         THEN 'VIOLENT'
+       WHEN regexp_matches(upper(crime_group_name), 'CYBER|CHEATING|FRAUD') THEN 'CYBER'
+       WHEN regexp_matches(upper(crime_group_name), 'NARCOTICS|DRUG|EXCISE') THEN 'NARCOTICS'
+       ELSE 'OTHER' END AS category,
+  CASE WHEN gravity = 'Heinous' OR n >= 50 THEN 'critical' WHEN n >= 20 THEN 'high'
+       WHEN n >= 5 THEN 'medium' ELSE 'low' END AS severity
+FROM geo WHERE lat BETWEEN 11.5 AND 18.6 AND lon BETWEEN 74.0 AND 78.6
+ORDER BY n DESC, district_name ASC NULLS LAST, unit_name ASC NULLS LAST,
+         crime_group_name ASC NULLS LAST, crime_year ASC NULLS LAST, gravity ASC NULLS LAST
+LIMIT 2500
+"""

@@ -318,3 +318,19 @@ def build_lookup_tables(spark: SparkSession, base: str, out_dir: str | None = No
     counts = [df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(n).alias("table_name"), "rows")
               for n, df in tables.items()]
     return reduce(DataFrame.unionByName, counts)
+
+
+def build_act_section_assoc(spark: SparkSession, base: str) -> DataFrame:
+    """Case-to-(act, section) association with act codes and both positions."""
+    long = parse_act_sections(spark, base)
+    codes = _act_codes(_all_acts(spark, base))
+    return long.join(codes, on="act_name").select("fir_id", "act_code", "section_code",
+                                                  "act_order", "section_order")
+
+
+BUILD_ACT_SECTION_ASSOC_SQL = CASE_BASE_SQL + _ACT_LONG_SQL + """
+, codes AS (SELECT act_name, 'ACT' || lpad(row_number() OVER (ORDER BY act_name)::VARCHAR, 4, '0') AS act_code
+            FROM (SELECT DISTINCT act_name FROM long_acts))
+SELECT fir_id, codes.act_code, section_code, act_order, section_order
+FROM long_acts JOIN codes USING (act_name)
+"""

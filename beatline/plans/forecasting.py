@@ -235,3 +235,30 @@ def trend_forecast_job(spark: SparkSession, base: str, out_dir: str | None = Non
         forecast.write.mode("overwrite").parquet(f"{root}/trend_forecast")
         return spark.read.parquet(f"{root}/trend_forecast")
     return forecast
+
+
+def forecast_scorecard(spark: SparkSession, base: str, district: str = "Varunapura City",
+                       crime_group: str = "THEFT") -> DataFrame:
+    """The models of one series by holdout MAE, with the selected one flagged."""
+    bench, _ = model_benchmark_and_forecast(spark, base)
+    s = bench.where((F.col("district") == district) & (F.col("crime_group") == crime_group))
+    return s.orderBy("mae", "model").select("model", "mae", "rmse", "mape_pct",
+                                            F.col("is_selected_model").alias("is_winner"))
+
+
+def forecast_api(spark: SparkSession, base: str, district: str = "Varunapura City",
+                 crime_group: str = "THEFT") -> DataFrame:
+    """Next-month forecast of one series with an interval: margin 0.15*|p - avg6| + 20."""
+    _, f = model_benchmark_and_forecast(spark, base)
+    s = f.where((F.col("district") == district) & (F.col("crime_group") == crime_group))
+    margin = F.lit(0.15) * F.abs(F.col("next_month_forecast") - F.col("last6_avg")) + F.lit(20.0)
+    return s.select(*SERIES, "best_model", "next_month_forecast",
+                    F.greatest(F.lit(0.0), F.col("next_month_forecast") - margin).alias("lower"),
+                    (F.col("next_month_forecast") + margin).alias("upper"),
+                    "last6_avg", "trend_direction", "review_flag")
+
+
+def model_wins(spark: SparkSession, base: str) -> DataFrame:
+    """How many series each model won."""
+    _, f = model_benchmark_and_forecast(spark, base)
+    return f.groupBy("best_model").agg(F.count(F.lit(1)).alias("series"))

@@ -165,3 +165,22 @@ def hotspot_detection_job(spark: SparkSession, base: str, out_dir: str | None =
         summary.write.mode("overwrite").parquet(f"{root}/hotspot_summary")
         return spark.read.parquet(f"{root}/hotspot_summary")
     return summary
+
+
+def clusters_api(spark: SparkSession, base: str, district: str = "Varunapura City",
+                 k: int = 20) -> DataFrame:
+    """The 20 largest clusters of the district's selected model, with its quality figures."""
+    bench, labelled = hotspot_benchmark(spark, base)
+    win = bench.where(F.col("is_selected_model") & (F.col("district_name") == district))
+    pts = labelled.join(win.select("district_name", "model"), on=["district_name", "model"],
+                        how="left_semi")
+    summ = cluster_summary(pts.drop("model"), "selected").drop("model")
+    order = [F.desc("real_coord_case_count"), F.asc("cluster_id")]
+    w = Window.orderBy(*order)
+    top = summ.orderBy(*order).limit(k).withColumn("rank", F.row_number().over(w).cast("int"))
+    return top.join(win.select("district_name", "model", "num_clusters",
+                               (F.col("noise_ratio") * 100).alias("noise_pct"), "silhouette"),
+                    on="district_name").select(
+        "rank", "district_name", "model", "cluster_id", "real_coord_case_count",
+        "centroid_latitude", "centroid_longitude", "low_confidence_review_flag",
+        "primary_crime_group", "num_clusters", "noise_pct", "silhouette")

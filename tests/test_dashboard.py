@@ -33,3 +33,9 @@ def test_odd_rows(spark, fn, sql):
     from tests.conftest import data_dir
     odd = data_dir("odd")
     assert_same(fn(spark, odd), odd, sql)
+
+
+def test_map_markers(spark, base):
+    assert_same(d.map_markers(spark, base), base, d.MAP_MARKERS_SQL)
+    only = d.map_markers(spark, base, category="THEFT").collect()
+    assert only and all(r.category == "THEFT" for r in only)

@@ -62,3 +62,8 @@ def test_employee_and_court_laws(spark):
     assert all(1 <= len(v) <= 3 and len(set(v)) == len(v) for v in per.values())
     again = dm.build_court_dim(spark, base).collect()
     assert sorted(map(tuple, again)) == sorted(map(tuple, courts))
+
+
+def test_act_section_assoc(spark):
+    odd = data_dir("odd")
+    assert_same(dm.build_act_section_assoc(spark, odd), odd, dm.BUILD_ACT_SECTION_ASSOC_SQL)

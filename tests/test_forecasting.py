@@ -82,3 +82,15 @@ def test_selection_laws(spark):
     for r in b:
         if r.is_selected_model and r.model != "Naive":
             assert r.mae <= naive[(r.district, r.crime_group)]
+
+
+def test_series_api_queries(spark):
+    base = data_dir("sf0.001")
+    top = fq.top_series(spark, base).first()
+    card = fq.forecast_scorecard(spark, base, top.district, top.crime_group).collect()
+    assert card and sum(r.is_winner for r in card) == 1
+    assert [r.mae for r in card] == sorted(r.mae for r in card)
+    api = fq.forecast_api(spark, base, top.district, top.crime_group).collect()
+    assert len(api) == 1 and api[0].lower <= api[0].next_month_forecast <= api[0].upper
+    wins = fq.model_wins(spark, base).collect()
+    assert sum(r.series for r in wins) == fq.forecast_model_selection(spark, base).count()

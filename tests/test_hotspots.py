@@ -122,3 +122,11 @@ def test_selection_and_summary(spark):
             assert win.noise_ratio <= 0.70 and win.silhouette == max(r.silhouette for r in ok)
     summ = hs.dbscan_cluster_summary(spark, base).collect()
     assert all(r.low_confidence_review_flag == (r.real_coord_case_count < 30) for r in summ)
+
+
+def test_clusters_api(spark):
+    base = data_dir("sf0.001")
+    top = hs.top_geo_districts(spark, base, k=1).first()
+    rows = hs.clusters_api(spark, base, top.district_name).collect()
+    assert [r.rank for r in rows] == list(range(1, len(rows) + 1))
+    assert all(r.real_coord_case_count >= rows[-1].real_coord_case_count for r in rows)
