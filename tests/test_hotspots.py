@@ -94,7 +94,8 @@ def test_silhouette_matches_numpy(spark):
     rows.append((998, "d", 15.0, 76.0, 0))  # identical position, same cluster
     df = spark.createDataFrame(rows, "fir_id long, district_name string, latitude double, "
                                      "longitude double, cluster_id int")
-    got = sp.silhouette(df).first().silhouette
+    got = sp.silhouette(df, cell_m=1e-6).first().silhouette
+    coarse = sp.silhouette(df).first().silhouette
     X = np.radians(np.array([[r[2], r[3]] for r in rows]))
     lab = np.array([r[4] for r in rows])
     D = np.sqrt(((X[:, None, :] - X[None, :, :]) ** 2).sum(-1))
@@ -105,6 +106,7 @@ def test_silhouette_matches_numpy(spark):
         b = min(D[i, lab == c].mean() for c in set(lab) - {lab[i]})
         s.append((b - a) / max(a, b))
     assert got == pytest.approx(float(np.mean(s)), abs=1e-9)
+    assert coarse == pytest.approx(float(np.mean(s)), abs=5e-3)
 
 
 def test_selection_and_summary(spark):
