@@ -231,3 +231,40 @@ SELECT count(*) FILTER (WHERE crime_group_name LIKE '%theft%') AS naive,
 FROM c
 """
 
+
+
+def district_name_matches(spark: SparkSession, base: str) -> DataFrame:
+    """Map every reported district spelling to a known district name.
+
+    First a case-insensitive exact match; failing that, a match after removing
+    a trailing ' city' or ' dist' from both sides.  Both are equi-joins on a
+    normalised key against the small district table.
+    """
+    names = (reports(spark, base).select(F.trim("district_name").alias("reported"))
+             .where(F.col("reported").isNotNull()).distinct())
+    geo = read_table(spark, base, "district_geo").select("district_name")
+
+    def stem(col):
+        return F.regexp_replace(F.lower(col), r" (city|dist)$", "")
+
+    exact = geo.select(F.lower("district_name").alias("k"), F.col("district_name").alias("exact"))
+    loose = (geo.select(stem(F.col("district_name")).alias("s"), "district_name")
+             .groupBy("s").agg(F.min("district_name").alias("loose")))
+    j = (names.join(exact, F.lower("reported") == F.col("k"), "left")
+         .join(loose, stem(F.col("reported")) == F.col("s"), "left"))
+    return j.select("reported", F.coalesce("exact", "loose").alias("district_name"),
+                    F.when(F.col("exact").isNotNull(), "exact")
+                    .when(F.col("loose").isNotNull(), "stem").alias("matched_by"))
+
+
+DISTRICT_NAME_MATCHES_SQL = r"""
+WITH n AS (SELECT DISTINCT trim(district_name) AS reported FROM fir_records
+           WHERE district_name IS NOT NULL),
+l AS (SELECT regexp_replace(lower(district_name), ' (city|dist)$', '') AS s,
+             min(district_name) AS loose FROM district_geo GROUP BY 1)
+SELECT n.reported, coalesce(e.district_name, l.loose) AS district_name,
+       CASE WHEN e.district_name IS NOT NULL THEN 'exact'
+            WHEN l.loose IS NOT NULL THEN 'stem' END AS matched_by
+FROM n LEFT JOIN district_geo e ON lower(n.reported) = lower(e.district_name)
+LEFT JOIN l ON regexp_replace(lower(n.reported), ' (city|dist)$', '') = l.s
+"""

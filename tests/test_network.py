@@ -152,3 +152,11 @@ def test_communities_stay_in_components(spark):
     view = nw.network_view(spark, base).collect()
     assert "node" in {r.kind for r in view}
     assert all(r.weight >= 2 for r in view if r.kind == "edge")
+
+
+def test_scope_size(spark):
+    base = data_dir("sf0.001")
+    r = nw.scope_size(spark, base).first()
+    acc = pl.synthesize_accused(spark, base)
+    assert r.accused_rows >= r.cases >= 0
+    assert r.accused_rows <= acc.count()

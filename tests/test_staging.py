@@ -71,3 +71,8 @@ def test_stage_fir_records_laws(spark):
             assert abs(r.longitude - clon) <= rad + 1e-12
         else:
             assert (r.latitude, r.longitude) == (lat0, lon0)
+
+
+def test_district_name_matches(spark):
+    odd = data_dir("odd")
+    assert_same(s.district_name_matches(spark, odd), odd, s.DISTRICT_NAME_MATCHES_SQL)
