@@ -56,7 +56,7 @@ FROM pts GROUP BY district_name ORDER BY rank LIMIT 5
 
 
 def dbscan_points(spark: SparkSession, base: str) -> DataFrame:
-    return cut_lineage(sp.dbscan(real_points(cases(spark, base))))
+    return cut_lineage(sp.dbscan_cells(real_points(cases(spark, base))))
 
 
 def dbscan_hotspots(spark: SparkSession, base: str) -> DataFrame:
@@ -94,7 +94,7 @@ def dbscan_benchmark(spark: SparkSession, base: str) -> DataFrame:
 
 def largest_dbscan_clusters(spark: SparkSession, base: str,
                             district: str = "Varunapura City", k: int = 10) -> DataFrame:
-    p = sp.dbscan(real_points(cases(spark, base).where(F.col("district_name") == district)))
+    p = sp.dbscan_cells(real_points(cases(spark, base).where(F.col("district_name") == district)))
     c = p.where(F.col("cluster_id") != -1).groupBy("cluster_id").agg(
         F.count(F.lit(1)).alias("size"), F.avg("latitude").alias("centroid_latitude"),
         F.avg("longitude").alias("centroid_longitude"))

@@ -64,6 +64,7 @@ def test_dbscan_fixture(spark):
     pts = spark.createDataFrame(rows, "fir_id long, district_name string, latitude double, "
                                       "longitude double, crime_group_name string")
     got = {r.fir_id: r.cluster_id for r in sp.dbscan(pts).collect()}
+    assert got == {r.fir_id: r.cluster_id for r in sp.dbscan_cells(pts).collect()}
     assert sorted(set(got.values())) == [-1, 0, 1]
     assert list(got.values()).count(-1) == 1 and got[1] == 0 and got[31] == 1
 
@@ -132,3 +133,12 @@ def test_clusters_api(spark):
     rows = hs.clusters_api(spark, base, top.district_name).collect()
     assert [r.rank for r in rows] == list(range(1, len(rows) + 1))
     assert all(r.real_coord_case_count >= rows[-1].real_coord_case_count for r in rows)
+
+
+def test_dense_cells_match_plain_grid(spark):
+    from beatline.operators.cases import cases
+    base = data_dir("odd")
+    pts = hs.real_points(cases(spark, base))
+    plain = {r.fir_id: r.cluster_id for r in sp.dbscan(pts).collect()}
+    cells = {r.fir_id: r.cluster_id for r in sp.dbscan_cells(pts).collect()}
+    assert plain == cells
