@@ -105,6 +105,16 @@ def largest_dbscan_clusters(spark: SparkSession, base: str,
                     "centroid_latitude", "centroid_longitude"))
 
 
+def hdbscan_points(spark: SparkSession, base: str) -> DataFrame:
+    return cut_lineage(sp.hdbscan_ladder(real_points(cases(spark, base))))
+
+
+def hdbscan_hotspots(spark: SparkSession, base: str) -> DataFrame:
+    """Hierarchical density clusters (minimum size 25, great-circle distance) per district."""
+    return hdbscan_points(spark, base).select("fir_id", "district_name", "latitude", "longitude",
+                                              "cluster_id", F.lit("HDBSCAN").alias("model"))
+
+
 def kmeans_labelled(spark: SparkSession, base: str, ks=(5, 10, 15, 20)) -> DataFrame:
     """k-means labels with k chosen per district by best silhouette (first k on ties)."""
     pts = real_points(cases(spark, base))
@@ -128,8 +138,9 @@ def kmeans_hotspots(spark: SparkSession, base: str) -> DataFrame:
 def hotspot_benchmark(spark: SparkSession, base: str):
     """(benchmark of every model with the winner flagged, labelled points of all models)."""
     db = dbscan_points(spark, base).withColumn("model", F.lit("DBSCAN"))
+    hd = hdbscan_points(spark, base).withColumn("model", F.lit("HDBSCAN"))
     km = kmeans_labelled(spark, base).drop("k").withColumn("model", F.lit("KMeans"))
-    labelled = cut_lineage(db.unionByName(km))
+    labelled = cut_lineage(db.unionByName(hd).unionByName(km))
     q = sp.cluster_quality(labelled.withColumn("dm", F.struct("district_name", "model"))
                            .drop("district_name", "model").withColumnRenamed("dm", "scope_dm"),
                            scope="scope_dm")

@@ -142,3 +142,17 @@ def test_dense_cells_match_plain_grid(spark):
     plain = {r.fir_id: r.cluster_id for r in sp.dbscan(pts).collect()}
     cells = {r.fir_id: r.cluster_id for r in sp.dbscan_cells(pts).collect()}
     assert plain == cells
+
+
+def test_hdbscan_fixture(spark):
+    rows = []
+    fid = 1
+    for centre in (15.0, 15.05):
+        for i in range(30):
+            rows.append((fid, "d", centre + i * 2e-6, 76.0 + (i % 5) * 2e-6, "G")); fid += 1
+    rows.append((fid, "d", 15.6, 76.6, "G"))
+    pts = spark.createDataFrame(rows, "fir_id long, district_name string, latitude double, "
+                                      "longitude double, crime_group_name string")
+    got = {r.fir_id: r.cluster_id for r in sp.hdbscan_ladder(pts).collect()}
+    assert got[fid] == -1
+    assert {got[i] for i in range(1, 31)} == {0} and {got[i] for i in range(31, 61)} == {1}
