@@ -92,9 +92,16 @@ def dbscan_benchmark(spark: SparkSession, base: str) -> DataFrame:
                     "noise_ratio", "silhouette", "num_points")
 
 
-def largest_dbscan_clusters(spark: SparkSession, base: str,
-                            district: str = "Varunapura City", k: int = 10) -> DataFrame:
-    p = sp.dbscan_cells(real_points(cases(spark, base).where(F.col("district_name") == district)))
+def largest_dbscan_clusters(spark: SparkSession, base: str, district: str | None = None,
+                            k: int = 10) -> DataFrame:
+    """The k largest density clusters of a district (default: the one with most real points)."""
+    pts = real_points(cases(spark, base))
+    if district is None:
+        busiest = top_geo_districts(spark, base, k=1).select("district_name")
+        pts = pts.join(busiest, on="district_name", how="left_semi")
+    else:
+        pts = pts.where(F.col("district_name") == district)
+    p = sp.dbscan_cells(pts)
     c = p.where(F.col("cluster_id") != -1).groupBy("cluster_id").agg(
         F.count(F.lit(1)).alias("size"), F.avg("latitude").alias("centroid_latitude"),
         F.avg("longitude").alias("centroid_longitude"))

@@ -156,3 +156,10 @@ def test_hdbscan_fixture(spark):
     got = {r.fir_id: r.cluster_id for r in sp.hdbscan_ladder(pts).collect()}
     assert got[fid] == -1
     assert {got[i] for i in range(1, 31)} == {0} and {got[i] for i in range(31, 61)} == {1}
+
+
+def test_largest_clusters_default_district(spark):
+    base = data_dir("sf0.01")
+    rows = hs.largest_dbscan_clusters(spark, base).collect()
+    assert rows and [r.rank for r in rows] == list(range(1, len(rows) + 1))
+    assert all(rows[i].size >= rows[i + 1].size for i in range(len(rows) - 1))
