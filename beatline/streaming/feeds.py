@@ -129,5 +129,8 @@ def incident_lifecycle_stream(spark: SparkSession, base: str, out_dir: str | Non
     if st is None:
         st = spark.createDataFrame([], "incident_id string, n_applied long, "
                                        "last_update_at timestamp, last_status string, "
-                                       "last_unit string")
+                                       "last_unit string, units array<string>")
+    # Every unit an applied assignment named is now dispatched.
+    lc.unit_statuses(read_table(spark, base, "patrol_units"), incidents, st) \
+        .write.mode("overwrite").parquet(f"{out}/units")
     return lc.apply_state(incidents, st)

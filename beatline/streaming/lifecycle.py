@@ -35,7 +35,18 @@ def update_state(applied: DataFrame) -> DataFrame:
         F.max("at").alias("last_update_at"),
         F.max_by(new_status, _key()).alias("last_status"),
         F.max_by(F.when(F.col("action") == "assign", F.col("unit_id")),
-                 F.when(F.col("action") == "assign", _key())).alias("last_unit"))
+                 F.when(F.col("action") == "assign", _key())).alias("last_unit"),
+        F.collect_set(F.when(F.col("action") == "assign", F.col("unit_id"))).alias("units"))
+
+
+def unit_statuses(units: DataFrame, incidents: DataFrame, state: DataFrame) -> DataFrame:
+    """Patrol units with the status 'dispatched' for every unit an applied assignment named."""
+    known = state.join(incidents.select(F.col("id").alias("incident_id")), on="incident_id",
+                       how="left_semi")
+    sent = known.select(F.explode("units").alias("id")).distinct().withColumn("sent", F.lit(True))
+    return units.join(sent, on="id", how="left").withColumn(
+        "status", F.when(F.col("sent"), F.lit("dispatched")).otherwise(F.col("status"))
+    ).drop("sent")
 
 
 def apply_state(incidents: DataFrame, state: DataFrame) -> DataFrame:

@@ -94,3 +94,18 @@ def test_lifecycle_fixture(spark):
     from beatline.streaming.lifecycle import fold_updates
     r = fold_updates(inc, upd, units).first()
     assert (r.status, r.assigned_unit_id, r.timeline_length) == ("resolved", "U1", 3)
+
+
+def test_units_dispatched_by_stream(spark, scratch):
+    base = data_dir("sf0.01")
+    out = os.path.join(scratch, "lu")
+    feeds.incident_lifecycle_stream(spark, base, out, os.path.join(scratch, "lucp"))
+    units = spark.read.parquet(os.path.join(out, "units"))
+    from beatline.streaming.lifecycle import dispatched_units
+    sent = dispatched_units(ops.updates(spark, base), ops.incidents(spark, base),
+                            read_table(spark, base, "patrol_units").select(F.col("id").alias("unit_id")))
+    sent_ids = {r.unit_id for r in sent.collect()}
+    got = {r.id: r.status for r in units.collect()}
+    assert sent_ids and all(got[u] == "dispatched" for u in sent_ids)
+    raw = {r.id: r.status for r in read_table(spark, base, "patrol_units").collect()}
+    assert all(got[u] == raw[u] for u in raw if u not in sent_ids)
