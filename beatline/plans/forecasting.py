@@ -17,9 +17,13 @@ def _series(spark: SparkSession, base: str) -> DataFrame:
     return fc.filled_series(fc.monthly_counts(cases(spark, base)))
 
 
-def crime_monthly(spark: SparkSession, base: str) -> DataFrame:
-    """Monthly case counts per district and crime group."""
-    return fc.monthly_counts(cases(spark, base))
+def crime_monthly(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Monthly case counts per district and crime group (written under ``out_dir`` if given)."""
+    m = fc.monthly_counts(cases(spark, base))
+    if out_dir:
+        from beatline.sources.sinks import publish
+        return publish(m, out_dir, "fact_crime_monthly")
+    return m
 
 
 MONTHLY_SQL = CASE_BASE_SQL + """,

@@ -59,10 +59,14 @@ def dbscan_points(spark: SparkSession, base: str) -> DataFrame:
     return cut_lineage(sp.dbscan_cells(real_points(cases(spark, base))))
 
 
-def dbscan_hotspots(spark: SparkSession, base: str) -> DataFrame:
+def dbscan_hotspots(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
     """Density clusters (200 m, 25 points) of real case locations per district."""
-    return dbscan_points(spark, base).select("fir_id", "district_name", "latitude", "longitude",
-                                             "cluster_id", F.lit("DBSCAN").alias("model"))
+    out = dbscan_points(spark, base).select("fir_id", "district_name", "latitude", "longitude",
+                                            "cluster_id", F.lit("DBSCAN").alias("model"))
+    if out_dir:
+        from beatline.sources.sinks import publish
+        return publish(out, out_dir, "dbscan_clusters", partition_by=["district_name"])
+    return out
 
 
 def cluster_summary(labelled: DataFrame, model: str) -> DataFrame:
@@ -82,8 +86,12 @@ def cluster_summary(labelled: DataFrame, model: str) -> DataFrame:
         "primary_crime_group")
 
 
-def dbscan_cluster_summary(spark: SparkSession, base: str) -> DataFrame:
-    return cluster_summary(dbscan_points(spark, base), "DBSCAN")
+def dbscan_cluster_summary(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    out = cluster_summary(dbscan_points(spark, base), "DBSCAN")
+    if out_dir:
+        from beatline.sources.sinks import publish
+        return publish(out, out_dir, "dbscan_summary")
+    return out
 
 
 def dbscan_benchmark(spark: SparkSession, base: str) -> DataFrame:

@@ -169,8 +169,16 @@ FROM cur WHERE contains(lower(title), 'report') OR contains(lower(case_id), 'rep
 """
 
 
-def report_versions(spark: SparkSession, base: str) -> DataFrame:
+def report_versions(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
     """Each report's current state and its numbered version history."""
+    out = _report_versions(spark, base)
+    if out_dir:
+        from beatline.sources.sinks import publish
+        return publish(out, out_dir, "reports")
+    return out
+
+
+def _report_versions(spark: SparkSession, base: str) -> DataFrame:
     e = read_table(spark, base, "report_edits")
     key = F.struct("edited_at", "edit_id")
     g = e.groupBy("report_id").agg(

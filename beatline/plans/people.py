@@ -12,8 +12,13 @@ from beatline.operators.cases import cases
 from beatline.operators.frames import side_by_side
 
 
-def synthesize_accused(spark: SparkSession, base: str) -> DataFrame:
-    return pp.accused_table(pp.accused(cases(spark, base)))
+def synthesize_accused(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Stand-in accused; with ``out_dir`` written as the accused table."""
+    out = pp.accused_table(pp.accused(cases(spark, base)))
+    if out_dir:
+        from beatline.sources.sinks import publish
+        return publish(out, out_dir, "accused")
+    return out
 
 
 def synthesize_victims(spark: SparkSession, base: str) -> DataFrame:

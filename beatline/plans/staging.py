@@ -16,6 +16,7 @@ from beatline.functions.geo import STATE_LAT, STATE_LON, jitter_radius_deg
 from beatline.operators.cases import distinct_reports, reports, unit_home
 from beatline.operators.ids import sequential_ids
 from beatline.plans.sql_base import CASE_BASE_SQL
+from beatline.sources.sinks import publish
 from beatline.sources.tables import read_table
 
 
@@ -59,8 +60,13 @@ def fill_coordinates(c: DataFrame, geo: DataFrame, seed: int = 42) -> DataFrame:
             .drop("c_lat", "c_lon", "r"))
 
 
-def stage_fir_records(spark: SparkSession, base: str, seed: int = 42) -> DataFrame:
-    """Staged cases: dense case_id, registration date, filled coordinates, flags."""
+def stage_fir_records(spark: SparkSession, base: str, seed: int = 42,
+                      out_dir: str | None = None) -> DataFrame:
+    """Staged cases: dense case_id, registration date, filled coordinates, flags.
+
+    With ``out_dir`` the staged table, the flag table (case_id, lat_imputed)
+    and the imputation, unmapped-district and invalid-date reports are written.
+    """
     fir = reports(spark, base)
     c = distinct_reports(fir).select(
         "fir_id", F.trim("district_name").alias("report_district"),
@@ -68,9 +74,16 @@ def stage_fir_records(spark: SparkSession, base: str, seed: int = 42) -> DataFra
         .alias("registered_date"), "latitude", "longitude")
     filled = fill_coordinates(c, read_table(spark, base, "district_geo"), seed)
     keyed = sequential_ids(filled, ["fir_id"], "case_id")
-    return keyed.select("case_id", "fir_id", F.col("report_district").alias("district_name"),
-                        "registered_date", "latitude", "longitude", "lat_imputed",
-                        "long_imputed")
+    staged = keyed.select("case_id", "fir_id", F.col("report_district").alias("district_name"),
+                          "registered_date", "latitude", "longitude", "lat_imputed",
+                          "long_imputed")
+    if out_dir:
+        staged = publish(staged, out_dir, "staged_cases")
+        publish(imputation_flags(staged), out_dir, "geo_imputation_flag")
+        publish(imputation_report(spark, base), out_dir, "imputation_report")
+        publish(unmapped_districts(spark, base), out_dir, "unmapped_districts")
+        publish(invalid_date_report(spark, base), out_dir, "invalid_date_report")
+    return staged
 
 
 def imputation_flags(staged: DataFrame) -> DataFrame:

@@ -29,3 +29,14 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write a CSV copy with a header line (one folder of part files)."""
     df.write.mode(mode).option("header", True).csv(path)
+
+
+def publish(df: DataFrame, out_dir: str, name: str, partition_by: Sequence[str] = (),
+            sort_by: Sequence[str] = (), csv: bool = False) -> DataFrame:
+    """Write ``df`` as table ``name`` under ``out_dir`` (and a CSV copy); return the table."""
+    path = f"{out_dir.rstrip('/')}/{name}"
+    write_table(df, path, partition_by=partition_by, sort_by=sort_by)
+    table = df.sparkSession.read.parquet(path)
+    if csv:
+        write_csv(table, f"{path}_csv")
+    return table
