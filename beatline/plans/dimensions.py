@@ -313,7 +313,7 @@ def build_lookup_tables(spark: SparkSession, base: str, out_dir: str | None = No
     tables = lookup_tables(spark, base)
     if out_dir:
         for name, df in tables.items():
-            df.write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/{name}")
+            df.write.mode("errorifexists").parquet(f"{out_dir.rstrip('/')}/{name}")
         tables = {n: spark.read.parquet(f"{out_dir.rstrip('/')}/{n}") for n in tables}
     counts = [df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(n).alias("table_name"), "rows")
               for n, df in tables.items()]

@@ -234,9 +234,9 @@ def trend_forecast_job(spark: SparkSession, base: str, out_dir: str | None = Non
     bench, forecast = model_benchmark_and_forecast(spark, base)
     if out_dir:
         root = out_dir.rstrip("/")
-        crime_monthly(spark, base).write.mode("overwrite").parquet(f"{root}/fact_crime_monthly")
-        bench.write.mode("overwrite").parquet(f"{root}/trend_model_benchmark")
-        forecast.write.mode("overwrite").parquet(f"{root}/trend_forecast")
+        crime_monthly(spark, base).write.mode("errorifexists").parquet(f"{root}/fact_crime_monthly")
+        bench.write.mode("errorifexists").parquet(f"{root}/trend_model_benchmark")
+        forecast.write.mode("errorifexists").parquet(f"{root}/trend_forecast")
         return spark.read.parquet(f"{root}/trend_forecast")
     return forecast
 

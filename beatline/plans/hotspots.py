@@ -184,11 +184,11 @@ def hotspot_detection_job(spark: SparkSession, base: str, out_dir: str | None =
         winners, on="district_name")
     if out_dir:
         root = out_dir.rstrip("/")
-        bench.write.mode("overwrite").parquet(f"{root}/hotspot_model_benchmark")
+        bench.write.mode("errorifexists").parquet(f"{root}/hotspot_model_benchmark")
         clusters.select("fir_id", "latitude", "longitude", "cluster_id", "model",
-                        "district_name").write.mode("overwrite").partitionBy(
+                        "district_name").write.mode("errorifexists").partitionBy(
             "district_name").parquet(f"{root}/hotspot_clusters")
-        summary.write.mode("overwrite").parquet(f"{root}/hotspot_summary")
+        summary.write.mode("errorifexists").parquet(f"{root}/hotspot_summary")
         return spark.read.parquet(f"{root}/hotspot_summary")
     return summary
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
-                sort_by: Sequence[str] = (), mode: str = "overwrite") -> None:
+                sort_by: Sequence[str] = (), mode: str = "errorifexists") -> None:
     """Write ``df`` as parquet, optionally partitioned and sorted inside files.
 
     Partitioning by a low-cardinality key (district) gives partition pruning to
@@ -26,7 +26,7 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
     writer.parquet(path)
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write a CSV copy with a header line (one folder of part files)."""
     df.write.mode(mode).option("header", True).csv(path)
 

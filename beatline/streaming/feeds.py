@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from beatline.sources.tables import SCHEMAS, read_table
 from beatline.streaming import lifecycle as lc
-from beatline.streaming.sinks import append_new_keys, read_latest, scratch_folder, upsert_version
+from beatline.streaming.sinks import (append_new_keys, read_latest, scratch_folder, upsert_version,
+                                      write_next_version)
 
 DEDUP_HORIZON = "1 day"
 
@@ -131,6 +132,6 @@ def incident_lifecycle_stream(spark: SparkSession, base: str, out_dir: str | Non
                                        "last_update_at timestamp, last_status string, "
                                        "last_unit string, units array<string>")
     # Every unit an applied assignment named is now dispatched.
-    lc.unit_statuses(read_table(spark, base, "patrol_units"), incidents, st) \
-        .write.mode("overwrite").parquet(f"{out}/units")
+    units = lc.unit_statuses(read_table(spark, base, "patrol_units"), incidents, st)
+    write_next_version(units, f"{out}/units")
     return lc.apply_state(incidents, st)

@@ -100,7 +100,10 @@ def test_units_dispatched_by_stream(spark, scratch):
     base = data_dir("sf0.01")
     out = os.path.join(scratch, "lu")
     feeds.incident_lifecycle_stream(spark, base, out, os.path.join(scratch, "lucp"))
-    units = spark.read.parquet(os.path.join(out, "units"))
+    # A restart on the same folders gives the same state and a new units version.
+    feeds.incident_lifecycle_stream(spark, base, out, os.path.join(scratch, "lucp"))
+    from beatline.streaming.sinks import read_latest
+    units = read_latest(spark, os.path.join(out, "units"))
     from beatline.streaming.lifecycle import dispatched_units
     sent = dispatched_units(ops.updates(spark, base), ops.incidents(spark, base),
                             read_table(spark, base, "patrol_units").select(F.col("id").alias("unit_id")))
