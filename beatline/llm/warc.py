@@ -83,8 +83,8 @@ def shard_starts(sizes: DataFrame, shard_bytes: int) -> list[int]:
 
 
 def write_warc(df: DataFrame, folder: str, date: str = "2000-01-01T00:00:00Z",
-               revisit_bytes: int = 0, shard_bytes: int = 256 << 20,
-               file_bytes: int = 1 << 30) -> DataFrame:
+               revisit_bytes: int = 0, shard_bytes: int = 64 << 20,
+               file_bytes: int = 32 << 20) -> DataFrame:
     """Write ``page_id``, ``url`` and ``html`` of every row to the new folder ``folder``.
 
     Payloads of at least ``revisit_bytes`` that are equal are stored once.  A null html is
