@@ -40,14 +40,18 @@ def shared_folder(spark: SparkSession, name: str) -> str:
     return f"{top.rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
-def saved(df: DataFrame, name: str) -> DataFrame:
+def saved(df: DataFrame, name: str, release: bool = False) -> DataFrame:
     """``df`` written as Parquet to the shared folder and read again.
 
-    Later jobs start from these files, whichever executors are lost.
+    Later jobs start from these files, whichever executors are lost.  ``release`` asks the
+    driver for a garbage collection, upon which Spark deletes the shuffle files that only
+    this job needed; without it they stay on the executors' disks for up to half an hour.
     """
-    path = shared_folder(df.sparkSession, name)
+    spark, path = df.sparkSession, shared_folder(df.sparkSession, name)
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    if release:
+        spark.sparkContext._jvm.System.gc()
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def file_system(uri: str):

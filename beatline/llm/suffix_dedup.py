@@ -150,7 +150,7 @@ def repeated_places(docs: DataFrame, depth: int) -> DataFrame:
         .where("repeat or before is not null")
         .select("repeat", F.explode(F.when(F.col("repeat"), F.array(place))
                                     .otherwise(F.array(place, "head"))).alias("run"))
-        .select("repeat", "run.*"), "runs")
+        .select("repeat", "run.*"), "runs", release=True)
 
     unsure = (sorted_runs.where("not repeat").groupBy("doc", F.floor(F.col("at") / TAG).alias("text_tag"))
               .agg(F.collect_set(F.struct("at", "n")).alias("runs")))
@@ -174,11 +174,12 @@ def repeated_places(docs: DataFrame, depth: int) -> DataFrame:
                             "doc": doc, "at": np.repeat(at, n) + step}))
                 yield first_copies(pd.concat(found), ["digit"])
 
-    single = (docs.join(unsure, ["doc", "text_tag"])
-              .mapInPandas(places, "digit long, doc long, at long, known boolean")
-              .withColumn("repeat", F.col("known") | F.lag("doc").over(
-                  Window.partitionBy("digit").orderBy("doc", "at")).isNotNull())
-              .where("repeat").select("doc", "at", F.lit(1).alias("n")))
+    single = saved(
+        docs.join(unsure, ["doc", "text_tag"])
+        .mapInPandas(places, "digit long, doc long, at long, known boolean")
+        .withColumn("repeat", F.col("known") | F.lag("doc").over(
+            Window.partitionBy("digit").orderBy("doc", "at")).isNotNull())
+        .where("repeat").select("doc", "at", F.lit(1).alias("n")), "places", release=True)
     return sorted_runs.where("repeat").select("doc", "at", "n").union(single)
 
 
