@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import time
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -44,13 +45,14 @@ def saved(df: DataFrame, name: str, release: bool = False) -> DataFrame:
     """``df`` written as Parquet to the shared folder and read again.
 
     Later jobs start from these files, whichever executors are lost.  ``release`` asks the
-    driver for a garbage collection, upon which Spark deletes the shuffle files that only
-    this job needed; without it they stay on the executors' disks for up to half an hour.
+    driver to collect its garbage, upon which Spark deletes the shuffle files that only this
+    job needed; without it they stay on the executors' disks for up to half an hour.
     """
     spark, path = df.sparkSession, shared_folder(df.sparkSession, name)
     df.write.parquet(path)
-    if release:
+    for _ in range(2 * release):  # the first collection only unlinks the finished job
         spark.sparkContext._jvm.System.gc()
+        time.sleep(0.5)
     return spark.read.schema(df.schema).parquet(path)
 
 
