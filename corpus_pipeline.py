@@ -1,22 +1,62 @@
-"""From raw documents to encoded training text, one written table after another."""
+"""From raw documents to encoded training text.
+
+Each stage gets the table that its predecessor wrote, so a run that breaks off has lost one
+stage at most.  All stages but the last return the columns of ``documents``.
+"""
 
 from __future__ import annotations
 
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from beatline.llm import byte_bpe
+from beatline.llm import byte_bpe, decontaminate, jaccard_join, quality_rules, suffix_dedup
 from beatline.llm.common import read, saved
 
 
+def good_documents(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
+    """Documents that pass the base rules and those learned from the labels."""
+    rules = quality_rules.learn_rules(docs, read(spark, base, "labels"))
+    return quality_rules.judge(docs, rules).where("kept").select(docs.columns)
+
+
+def one_of_each_group(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
+    """The document with the smallest id of every group of near copies."""
+    groups = jaccard_join.similar_groups(docs, width=5, percent=80)
+    copies = groups.where("component_id <> doc_id").select("doc_id")
+    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+
+
+def without_repeated_passages(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
+    """Texts without passages that an earlier document has; characters cut in two go as well."""
+    trimmed = suffix_dedup.without_repeats(docs)
+    text = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("�"), F.lit(""))
+    changed = F.col("n_spans") > 0
+    return trimmed.withColumn("text", F.when(changed, text).otherwise(F.col("text"))).withColumn(
+        "n_chars", F.when(changed, F.length("text").cast("long")).otherwise(F.col("n_chars"))
+    ).select(docs.columns)
+
+
+def without_benchmark_items(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
+    """Documents in which no benchmark item was found."""
+    leaks = decontaminate.contained_items(docs, read(spark, base, "benchmark"))
+    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+
+
 def encoded(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Token ids of every document that is left."""
+    """Every document that is left, with its token ids and the bytes they decode to."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], byte_bpe.RANKS_FILE)
-    return byte_bpe.encode(docs, path)
+    coded = byte_bpe.decode(byte_bpe.encode(docs, path), path)
+    return coded.select(*docs.columns, (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+                        "ids", F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 STAGES = [
+    ("quality rules", good_documents),
+    ("n-gram Jaccard join", one_of_each_group),
+    ("suffix-array dedup", without_repeated_passages),
+    ("benchmark decontamination", without_benchmark_items),
     ("byte-level BPE", encoded),
 ]
 
@@ -25,5 +65,5 @@ def run(spark: SparkSession, base: str) -> DataFrame:
     """Pass the documents of ``base`` through all stages."""
     docs = read(spark, base, "documents")
     for name, stage in STAGES[:-1]:
-        docs = saved(stage(spark, docs, base), name.replace(" ", "-").lower())
+        docs = saved(stage(spark, docs, base), name.replace(" ", "-").lower(), release=True)
     return STAGES[-1][1](spark, docs, base)
