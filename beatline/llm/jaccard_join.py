@@ -26,8 +26,11 @@ from beatline.llm.components import components
 from beatline.llm.shingles import shingle_hashes
 
 NO_ID = -(1 << 63)
-#: Odd factors that shuffle the hashes into different global orders.
-ORDERS = (1, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F)
+#: Global orders of the tokens.  All put long shingles first, as few texts share one by
+#: chance: the first by exact length, the others by rougher classes of it, each with an odd
+#: factor that shuffles the hashes within a class.
+ORDERS = ((0, 1), (2, 0xD6E8FEB86659FD93), (3, 0xA0761D6478BD642F))
+HASH = np.uint64((1 << 56) - 1)
 SMALL, BLOCK = 48, 384  # documents compared at a time: of many small families, of a large one
 
 
@@ -36,19 +39,26 @@ def at_least(n: int, percent: int) -> int:
     return -(-n * percent // 100)
 
 
-def first_tokens(tokens: np.ndarray, order: int, percent: int) -> tuple[np.ndarray, int]:
+def ordered(tokens: np.ndarray, order: tuple[int, int]) -> np.ndarray:
+    """The tokens under a global order, as keys that are equal only for equal tokens."""
+    rough, factor = map(np.uint64, order)
+    length = tokens >> np.uint64(56) >> rough << np.uint64(56)
+    return np.sort(length | ((tokens & HASH) * factor & HASH))
+
+
+def first_tokens(tokens: np.ndarray, order: tuple[int, int], percent: int) -> tuple[np.ndarray, int]:
     """The first tokens under an order, and how many of them a partner must share.
 
     A partner lacks at most ``n - at_least(n)`` tokens, so that many and ``more`` tokens
     hold at least ``more`` common ones.  A smaller partner may show fewer.
     """
     n = len(tokens)
-    keys = tokens if order == 1 else np.sort(tokens * np.uint64(order))
+    keys = ordered(tokens, order)
     more = max(1, n // 10)
     return keys[:n - at_least(n, percent) + more], max(1, at_least(n, percent) // 10)
 
 
-def with_partners(docs: DataFrame, order: int, width: int, percent: int) -> DataFrame:
+def with_partners(docs: DataFrame, order: tuple[int, int], width: int, percent: int) -> DataFrame:
     """``doc``, ``n_shingles`` and ``partner``: whether the order leaves the document a partner."""
     def tokens(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -66,7 +76,7 @@ def with_partners(docs: DataFrame, order: int, width: int, percent: int) -> Data
             yield pd.DataFrame({"token": distinct.view(np.int64), "doc": docs[owner[first]],
                                 "shared": np.where(often, -1, 0), "n_shingles": 0, "needed": 0})
             # One more row for each document, under a key of its own.
-            yield pd.DataFrame({"token": (docs.astype(np.uint64) * np.uint64(ORDERS[1])).view(np.int64), "doc": docs, "shared": met,
+            yield pd.DataFrame({"token": (docs.astype(np.uint64) * np.uint64(ORDERS[1][1])).view(np.int64), "doc": docs, "shared": met,
                                 "n_shingles": [len(s) for s in sets],
                                 "needed": [needed for _, needed in firsts]})
 
@@ -142,8 +152,9 @@ def similar_groups(df: DataFrame, key: str = "doc_id", text: str = "text", width
     """
     docs = df.select(F.coalesce(F.col(key).cast("long"), F.lit(NO_ID)).alias("doc"),
                      F.coalesce(F.col(text), F.lit("")).alias("text"))
-    profile = saved(with_partners(docs, ORDERS[0], width, percent), "profile")
-    left = saved(docs.join(profile.where("partner").select("doc"), "doc"), "candidates")
+    profile = saved(with_partners(docs, ORDERS[0], width, percent), "profile", release=True)
+    left = saved(docs.join(profile.where("partner").select("doc"), "doc"), "candidates",
+                 release=True)
     for order in ORDERS[1:]:
         partners = with_partners(left, order, width, percent).where("partner").select("doc")
         left = left.join(saved(partners, "partners"), "doc")
@@ -155,7 +166,7 @@ def similar_groups(df: DataFrame, key: str = "doc_id", text: str = "text", width
         return pd.Series([hashlib.blake2b(shingle_hashes(t, width).tobytes(), digest_size=16)
                          .digest() for t in texts], dtype=object)
 
-    left = saved(left.withColumn("set", fingerprint("text")), "candidates")
+    left = saved(left.withColumn("set", fingerprint("text")), "candidates", release=True)
     member = left.groupBy("set").agg(F.min("doc").alias("class"))
     same = left.select("doc", "set").join(member, "set").select("doc", "class")
     classes = saved(left.join(member.select(F.col("class").alias("doc"), "set"), ["doc", "set"])

@@ -25,16 +25,21 @@ WORDS = WordHashes()
 def shingle_hashes(text: str | None, width: int) -> np.ndarray:
     """The distinct shingles of ``width`` words, A-Z in lower case, in the order of their hashes.
 
-    A text with fewer words is one shingle; one without words has none.
+    The first byte of a hash falls with the shingle's length, so that long shingles, which
+    texts seldom share by chance, come first.  A text with fewer words is one shingle; one
+    without words has none.
     """
     words = (text or "").encode().lower().split()  # bytes: ASCII letters and white space only
     if not words:
         return np.empty(0, np.uint64)
     ids = np.fromiter(map(WORDS.__getitem__, words), np.uint64, len(words))
+    sizes = np.fromiter(map(len, words), np.int64, len(words))
     if len(ids) < width:
-        ids = np.concatenate([ids, np.zeros(width - len(ids), np.uint64)])
+        ids, sizes = (np.concatenate([x, np.zeros(width - len(x), x.dtype)]) for x in (ids, sizes))
     n = len(ids) - width + 1
-    out = ids[:n]
+    out, size = ids[:n], sizes[:n]
     for k in range(1, width):
         out = (out ^ (out >> SHIFT)) * MIX + ids[k:k + n]
-    return np.unique((out ^ (out >> SHIFT)) * MIX)
+        size = size + sizes[k:k + n]
+    rank = (255 - np.minimum(size, 255)).astype(np.uint64) << np.uint64(56)
+    return np.unique(rank | ((out ^ (out >> SHIFT)) * MIX >> np.uint64(8)))
