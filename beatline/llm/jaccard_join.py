@@ -87,7 +87,7 @@ def with_partners(docs: DataFrame, order: tuple[int, int], width: int, percent:
     met = F.when(~token, F.col("shared")).when((F.col("shared") == 0) & beside, 1).otherwise(0)
     return (rows.withColumn("met", met).where("met > 0 or needed > 0")
             .groupBy("doc").agg(F.sum("met").alias("met"), F.max("n_shingles").alias("n_shingles"),
-                                F.min("needed").alias("needed"))
+                                F.max("needed").alias("needed"))
             .select("doc", "n_shingles",
                     ((F.col("n_shingles") > 0) & (F.col("met") >= F.col("needed"))).alias("partner")))
 
