@@ -69,11 +69,11 @@ def degrees(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         "degree", F.coalesce(F.col("degree"), F.lit(0)).cast("long"))
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """(scope, node, component) with component = smallest node key of the component."""
     both = cut_lineage(undirected(edges))
     labels = cut_lineage(nodes.select("scope", "node", F.col("node").alias("label")))
-    for _ in range(max_rounds):
+    while True:
         # Each node takes the smallest label among itself and its neighbours.
         nbr = (both.join(labels.withColumnRenamed("node", "dst"), on=["scope", "dst"])
                .groupBy("scope", F.col("src").alias("node")).agg(F.min("label").alias("nl")))

@@ -253,20 +253,21 @@ def build_employee_dim(spark: SparkSession, base: str, seed: int = SEED) -> Data
     dob_year = integer(1965, 2002, "kgid", salt="dob_year", seed=seed)
     dob = F.date_add(F.make_date(dob_year, F.lit(1), F.lit(1)),
                      integer(0, 364, "kgid", salt="dob_day", seed=seed))
-    appt_year = F.least(dob_year + integer(21, 29, "kgid", salt="appt", seed=seed), F.lit(2024))
-    appt = F.make_date(appt_year, integer(1, 12, "kgid", salt="appt_month", seed=seed), F.lit(1))
+    # The youngest are 22 by the end of 2024, when the records end.
+    appt = F.least(F.add_months(dob, integer(21 * 12, 29 * 12, "kgid", salt="appt", seed=seed)),
+                   F.make_date(F.lit(2024), F.lit(12), F.lit(31)))
     return emp.select(
         "employee_id", "kgid",
         F.when(F.length(token) > 0, token).alias("first_name"),
         "unit_id", "district_id",
-        weighted_choice(list(range(1, len(RANKS) + 1)), rank_weights(), "kgid", salt="rank",
+        weighted_choice(list(range(1, RANKS + 1)), rank_weights(), "kgid", salt="rank",
                         seed=seed).cast("int").alias("rank_id"),
-        integer(1, len(DESIGNATIONS), "kgid", salt="designation", seed=seed)
+        integer(1, DESIGNATIONS, "kgid", salt="designation", seed=seed)
         .alias("designation_id"),
         dob.alias("employee_dob"),
         F.when(uniform("kgid", salt="gender", seed=seed) < 0.82, 1).otherwise(2).cast("int")
         .alias("gender_id"),
-        F.when(appt < dob, dob).otherwise(appt).alias("appointment_date"))
+        appt.alias("appointment_date"))
 
 
 def build_court_dim(spark: SparkSession, base: str, seed: int = SEED) -> DataFrame:

@@ -396,7 +396,7 @@ agg AS (SELECT incident_id, count(*) AS n, max("at") AS last_at,
                     ORDER BY "at", update_id)[-1] AS last_status,
                list(unit_id ORDER BY "at", update_id) FILTER (WHERE action = 'assign')[-1] AS last_unit
         FROM ap GROUP BY incident_id)
-SELECT i.id, coalesce(agg.last_status, i.status) AS status,
+SELECT i.id, CASE WHEN agg.incident_id IS NOT NULL THEN agg.last_status ELSE i.status END AS status,
        coalesce(agg.last_unit, i.assignedUnitId) AS assigned_unit_id,
        (len(i.timeline) + coalesce(agg.n, 0))::INT AS timeline_length, agg.last_at AS last_update_at
 FROM i LEFT JOIN agg ON agg.incident_id = i.id

@@ -52,7 +52,7 @@ def unit_statuses(units: DataFrame, incidents: DataFrame, state: DataFrame) -> D
 def apply_state(incidents: DataFrame, state: DataFrame) -> DataFrame:
     j = incidents.join(state.withColumnRenamed("incident_id", "id"), on="id", how="left")
     return j.select(
-        "id", F.coalesce("last_status", "status").alias("status"),
+        "id", F.when(F.col("n_applied") > 0, F.col("last_status")).otherwise(F.col("status")).alias("status"),
         F.coalesce("last_unit", "assignedUnitId").alias("assigned_unit_id"),
         (F.coalesce(F.size("timeline"), F.lit(0)) + F.coalesce("n_applied", F.lit(0)))
         .cast("int").alias("timeline_length"),
