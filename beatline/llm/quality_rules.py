@@ -132,8 +132,9 @@ def learn_rules(docs: DataFrame, labels: DataFrame, sample: int = 20_000) -> lis
               .select("doc_id", "quality").orderBy(F.xxhash64("doc_id"), "quality").limit(sample))
     rows = with_features(with_text_counts(
         docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")))
-    table = (rows.where(~base_failed()).orderBy(F.xxhash64("doc_id"), "quality")
-             .select("quality", *FEATURES).na.fill(0.0).toPandas())
+    # Sorted here: a sort in Spark would count the words twice, once to find its ranges.
+    table = (rows.where(~base_failed()).select(F.xxhash64("doc_id").alias("place"), "quality", *FEATURES)
+             .na.fill(0.0).toPandas().sort_values(["place", "quality", *FEATURES]))
     return learn({name: table[name].to_numpy(float) for name in FEATURES},
                  table["quality"].to_numpy() == 0)
 
