@@ -106,6 +106,14 @@ def codec(ranks_path: str) -> ByteBpe:
     return ByteBpe(ranks_path)
 
 
+def pack(bpe: ByteBpe, text: str) -> bytes:
+    return np.array(bpe.encode(text), "<u4").tobytes()
+
+
+def unpack(bpe: ByteBpe, ids: bytes) -> bytes:
+    return bpe.decode(np.frombuffer(ids, "<u4").tolist())
+
+
 def encode(df: DataFrame, ranks_path: str, text: str = "text", ids: str = "ids") -> DataFrame:
     """Add ``ids``: the token ids of ``text`` as little-endian unsigned 32-bit integers.
 
@@ -116,8 +124,7 @@ def encode(df: DataFrame, ranks_path: str, text: str = "text", ids: str = "ids")
     @F.pandas_udf("binary")
     def packed(texts: pd.Series) -> pd.Series:
         bpe = codec(ranks_path)
-        return pd.Series([np.array(bpe.encode(t or ""), "<u4").tobytes() for t in texts],
-                         dtype=object)
+        return pd.Series([pack(bpe, t) for t in texts], dtype=object)
 
     return df.withColumn(ids, packed(F.coalesce(F.col(text), F.lit(""))))
 
@@ -127,16 +134,32 @@ def decode(df: DataFrame, ranks_path: str, ids: str = "ids", out: str = "decoded
     @F.pandas_udf("binary")
     def unpacked(packs: pd.Series) -> pd.Series:
         bpe = codec(ranks_path)
-        return pd.Series([bpe.decode(np.frombuffer(p or b"", "<u4").tolist()) for p in packs],
-                         dtype=object)
+        return pd.Series([unpack(bpe, p) for p in packs], dtype=object)
 
     return df.withColumn(out, unpacked(F.coalesce(F.col(ids), F.lit(b""))))
 
 
+def encode_and_decode(df: DataFrame, ranks_path: str, text: str = "text", ids: str = "ids",
+                      out: str = "decoded") -> DataFrame:
+    """Add what ``encode`` and then ``decode`` add, in one pass.
+
+    One Python worker for each task does both, where two calls would keep two of them, each
+    with a vocabulary of its own in memory.
+    """
+    @F.pandas_udf("ids binary, decoded binary")
+    def coded(texts: pd.Series) -> pd.DataFrame:
+        bpe = codec(ranks_path)
+        packs = [pack(bpe, t) for t in texts]
+        return pd.DataFrame({"ids": packs, "decoded": [unpack(bpe, p) for p in packs]}, dtype=object)
+
+    return (df.withColumn("_coded", coded(F.coalesce(F.col(text), F.lit(""))))
+            .withColumns({ids: F.col("_coded.ids"), out: F.col("_coded.decoded")}).drop("_coded"))
+
+
 def encoded_documents(spark: SparkSession, base: str, ranks_path: str | None = None) -> DataFrame:
     """Token count and digests of the ids and of the decoded bytes of every document."""
     path = ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], RANKS_FILE)
-    docs = encode(read(spark, base, "documents").select("doc_id", "text"), path)
-    return decode(docs.drop("text"), path).select(
+    docs = read(spark, base, "documents").select("doc_id", "text")
+    return encode_and_decode(docs, path).select(
         "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -47,7 +47,7 @@ def without_benchmark_items(spark: SparkSession, docs: DataFrame, base: str) ->
 def encoded(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Every document that is left, with its token ids and the bytes they decode to."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], byte_bpe.RANKS_FILE)
-    coded = byte_bpe.decode(byte_bpe.encode(docs, path), path)
+    coded = byte_bpe.encode_and_decode(docs, path)
     return coded.select(*docs.columns, (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
                         "ids", F.sha2("decoded", 256).alias("decoded_sha256"))
 

@@ -78,6 +78,14 @@ def test_round_trip_of_ids(docs, texts):
         k: (t or "").encode() for k, t in texts.items()}
 
 
+def test_one_pass_codes_like_two(docs):
+    path = tokenizer(byte_bpe.RANKS_FILE)
+    two = byte_bpe.decode(byte_bpe.encode(docs, path), path)
+    one = byte_bpe.encode_and_decode(docs, path)
+    assert one.columns == two.columns
+    assert sorted(map(repr, one.collect())) == sorted(map(repr, two.collect()))
+
+
 def test_token_cache_is_used_again(spark, docs, empty, texts):
     path, cache = tokenizer(token_counts.TOKENIZER_FILE), shared_folder(spark, "cache")
     assert token_counts.count_tokens(empty, path, cache).count() == 0
