@@ -1,11 +1,11 @@
 """Structured Streaming jobs over the live incident and position feeds.
 
 Sources are file streams with declared schemas (a folder, or a glob naming
-the table's files).  Repeated deliveries are dropped with a watermark on
-*arrival* time, so the de-duplication state stays bounded while messages that
-are days late in event time are still kept.  Sinks are idempotent per
-micro-batch, and every query keeps its progress in a checkpoint folder, so a
-stopped job restarts where it left off without loss or duplicates.
+the table's files).  Every job first inserts what arrives into a table keyed by
+message and goes on with the rows that were new there, so repeated deliveries
+count once, however late they come.  Sinks are idempotent per micro-batch, and
+every query keeps its progress in a checkpoint folder, so a stopped job restarts
+where it left off without loss or duplicates.
 """
 
 from __future__ import annotations
@@ -15,24 +15,17 @@ from pyspark.sql import functions as F
 
 from beatline.sources.tables import SCHEMAS, read_table
 from beatline.streaming import lifecycle as lc
-from beatline.streaming.sinks import (append_new_keys, read_latest, scratch_folder, upsert_version,
+from beatline.streaming.sinks import (append_new_keys, fold_new_rows, read_latest, scratch_folder,
                                       write_next_version)
 
-DEDUP_HORIZON = "1 day"
-
 
 def table_glob(base: str, name: str) -> str:
     """A glob naming the table's file or folder, usable as a file-stream source."""
     return f"{base.rstrip('/')}/{name}[.]parquet"
 
 
-def feed_stream(spark: SparkSession, source: str, name: str, key: str | None) -> DataFrame:
-    s = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", 64).parquet(source)
-    if key is None:
-        return s
-    return (s.withColumn("_arrival", F.current_timestamp())
-            .withWatermark("_arrival", DEDUP_HORIZON)
-            .dropDuplicatesWithinWatermark([key]).drop("_arrival"))
+def feed_stream(spark: SparkSession, source: str, name: str) -> DataFrame:
+    return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", 64).parquet(source)
 
 
 def _run(query_writer, checkpoint: str) -> None:
@@ -51,7 +44,7 @@ def ingest_incident_feed(spark: SparkSession, base: str, out_dir: str | None = N
     """Keep one typed row per incident id from the feed, late messages included."""
     out, cp = _folders(spark, "incidents", out_dir, checkpoint)
     src = source or table_glob(base, "incident_feed")
-    stream = feed_stream(spark, src, "incident_feed", "id")
+    stream = feed_stream(spark, src, "incident_feed")
     table = f"{out}/incidents"
     w = stream.writeStream.foreachBatch(lambda df, bid: append_new_keys(df, bid, table, ["id"]))
     _run(w, cp)
@@ -61,16 +54,17 @@ def ingest_incident_feed(spark: SparkSession, base: str, out_dir: str | None = N
 def _window_counts(spark, base, name, width, group_col, out_dir, checkpoint, source):
     out, cp = _folders(spark, name, out_dir, checkpoint)
     src = source or table_glob(base, "incident_feed")
-    stream = feed_stream(spark, src, "incident_feed", "id")
-    counts = stream.groupBy(F.window("timestamp", width).alias("w"), group_col).agg(
-        F.count(F.lit(1)).alias("incidents"))
-    counts = counts.select(F.col("w.start").alias("window_start"),
-                           F.col("w.end").alias("window_end"), group_col, "incidents")
-    table = f"{out}/{name}"
-    keys = ["window_start", group_col]
-    w = counts.writeStream.outputMode("update").foreachBatch(
-        lambda df, bid: upsert_version(df, bid, table, keys))
-    _run(w, cp)
+    stream = feed_stream(spark, src, "incident_feed")
+    w = F.window("timestamp", width)
+    placed = stream.where("timestamp is not null").select(
+        "id", w.start.alias("window_start"), w.end.alias("window_end"), group_col)
+    table, groups = f"{out}/{name}", ["window_start", "window_end", group_col]
+
+    def fold(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*groups).agg(F.count(F.lit(1)).alias("incidents"))
+
+    _run(placed.writeStream.foreachBatch(lambda df, bid: fold_new_rows(
+        df, bid, f"{out}/{name}_rows", ["id"], table, groups, fold)), cp)
     return read_latest(spark, table)
 
 
@@ -94,21 +88,16 @@ def unit_latest_position(spark: SparkSession, base: str, out_dir: str | None = N
     """Latest position and status per unit from the ping stream, late pings included."""
     out, cp = _folders(spark, "positions", out_dir, checkpoint)
     src = source or table_glob(base, "unit_pings")
-    pings = spark.readStream.schema(SCHEMAS["unit_pings"]).option("maxFilesPerTrigger", 64) \
-        .parquet(src)
     cols = ["unit_id", "ts", "lat", "lng", "status", "speed_kmh"]
-    distinct = (pings.withColumn("_arrival", F.current_timestamp())
-                .withWatermark("_arrival", DEDUP_HORIZON)
-                .dropDuplicatesWithinWatermark(cols).drop("_arrival"))
-    rank = F.struct("ts", "lat", "lng", "status", "speed_kmh")
-    latest = distinct.groupBy("unit_id").agg(
-        F.max_by(F.struct("ts", "lat", "lng", "status", "speed_kmh"), rank).alias("p"),
-        F.count(F.lit(1)).alias("pings"))
-    latest = latest.select("unit_id", "p.*", "pings")
-    table = f"{out}/positions"
-    w = latest.writeStream.outputMode("update").foreachBatch(
-        lambda df, bid: upsert_version(df, bid, table, ["unit_id"]))
-    _run(w, cp)
+    pings = feed_stream(spark, src, "unit_pings").select(*cols)
+    table, last = f"{out}/positions", F.struct(*cols[1:])
+
+    def fold(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("unit_id").agg(
+            F.max(last).alias("p"), F.count(F.lit(1)).alias("pings")).select("unit_id", "p.*", "pings")
+
+    _run(pings.writeStream.foreachBatch(lambda df, bid: fold_new_rows(
+        df, bid, f"{out}/pings", cols, table, ["unit_id"], fold)), cp)
     return read_latest(spark, table)
 
 
@@ -119,12 +108,11 @@ def incident_lifecycle_stream(spark: SparkSession, base: str, out_dir: str | Non
     out, cp = _folders(spark, "lifecycle", out_dir, checkpoint)
     src = source or table_glob(base, "incident_updates")
     units = read_table(spark, base, "patrol_units").select(F.col("id").alias("unit_id"))
-    upd = feed_stream(spark, src, "incident_updates", "update_id")
-    state = lc.update_state(lc.applied_updates(upd, units))
+    updates = feed_stream(spark, src, "incident_updates")
     table = f"{out}/state"
-    w = state.writeStream.outputMode("update").foreachBatch(
-        lambda df, bid: upsert_version(df, bid, table, ["incident_id"]))
-    _run(w, cp)
+    _run(updates.writeStream.foreachBatch(lambda df, bid: fold_new_rows(
+        df, bid, f"{out}/updates", ["update_id"], table, ["incident_id"],
+        lambda rows: lc.update_state(lc.applied_updates(rows, units)))), cp)
     incidents = read_table(spark, base, "incident_feed").dropDuplicates(["id"])
     st = read_latest(spark, table)
     if st is None:

@@ -112,3 +112,14 @@ def test_units_dispatched_by_stream(spark, scratch):
     assert sent_ids and all(got[u] == "dispatched" for u in sent_ids)
     raw = {r.id: r.status for r in read_table(spark, base, "patrol_units").collect()}
     assert all(got[u] == raw[u] for u in raw if u not in sent_ids)
+
+
+def test_a_copy_in_a_later_run_counts_once(spark, scratch):
+    base = data_dir("sf0.001")
+    src = os.path.join(scratch, "feed")
+    feed = read_table(spark, base, "incident_feed")
+    args = (spark, base, os.path.join(scratch, "w"), os.path.join(scratch, "cp"), src + "/*")
+    feed.coalesce(1).write.parquet(os.path.join(src, "first"))
+    before = rows_of(feeds.incident_window_counts(*args))
+    feed.coalesce(1).write.parquet(os.path.join(src, "again"))
+    assert before and rows_of(feeds.incident_window_counts(*args)) == before
