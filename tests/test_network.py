@@ -160,3 +160,15 @@ def test_scope_size(spark):
     acc = pl.synthesize_accused(spark, base)
     assert r.accused_rows >= r.cases >= 0
     assert r.accused_rows <= acc.count()
+
+
+def test_spellings_of_a_district_are_one_network(spark, monkeypatch):
+    rows = [(1, "North", 10, 1, 7, "Person A", True), (1, "North", 11, 2, None, "Person B", False),
+            (2, "NORTH", 12, 3, 7, "Person A", True), (2, "NORTH", 13, 4, None, "Person C", False)]
+    accused = spark.createDataFrame(
+        rows, "fir_id long, district_name string, person_id long, accused_master_id long, "
+              "repeat_pool_id long, accused_name string, is_repeat_offender boolean")
+    monkeypatch.setattr(nw, "cases", lambda *_: None)
+    monkeypatch.setattr(nw.pp, "persisted_accused", lambda _: accused)
+    found = nw.most_connected_offenders(spark, "", district="north").collect()
+    assert [(r.repeat_pool_id, r.connection_count) for r in found] == [(7, 2)]
