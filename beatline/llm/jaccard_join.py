@@ -108,6 +108,20 @@ def families(classes: DataFrame, width: int, percent: int) -> DataFrame:
         F.col("node").alias("doc"), F.col("component").alias("family"))
 
 
+def with_blocks(members: DataFrame) -> DataFrame:
+    """``members`` with a ``block``: about ``BLOCK`` documents of a family, of like set sizes.
+
+    Only the counts by family and set size are put in order, so that no task sees all members
+    of a large family; hashes part the documents of one size that are too many for a block.
+    """
+    sizes = members.groupBy("family", "n_shingles").agg(F.count("*").alias("docs"))
+    before = F.sum("docs").over(Window.partitionBy("family").orderBy("n_shingles")) - F.col("docs")
+    starts = sizes.select("family", "n_shingles", F.floor(before / BLOCK).alias("start"),
+                          F.ceil(F.col("docs") / BLOCK).alias("parts"))
+    return members.join(starts, ["family", "n_shingles"]).withColumn(
+        "block", F.col("start") + F.pmod(F.xxhash64("doc"), "parts")).drop("start", "parts")
+
+
 def linked(sets: list[np.ndarray], percent: int, chunk: int = 4096) -> np.ndarray:
     """Which pairs of sets have at least ``percent`` of their union in common."""
     tokens, where, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
@@ -176,8 +190,7 @@ def similar_groups(df: DataFrame, key: str = "doc_id", text: str = "text", width
 
     # Small families are compared together, large ones in all pairs of their blocks.
     sized = family.join(family.groupBy("family").agg(F.count("*").alias("size")), "family")
-    rank = F.row_number().over(Window.partitionBy("family").orderBy("n_shingles", "doc")) - 1
-    large = sized.where(F.col("size") > SMALL).withColumn("block", F.floor(rank / BLOCK))
+    large = with_blocks(sized.where(F.col("size") > SMALL))
     small = sized.where(F.col("size") <= SMALL)
     bins = max(1, small.count() // SMALL)
     blocks = large.groupBy("family", "block").agg(F.min("n_shingles").alias("low"),

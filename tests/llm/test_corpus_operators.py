@@ -165,6 +165,28 @@ def test_similar_documents_form_groups(docs, empty):
     assert jaccard_join.similar_groups(empty).count() == 0
 
 
+def test_large_families_are_compared_across_blocks(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "SMALL", 4)
+    monkeypatch.setattr(jaccard_join, "BLOCK", 5)
+    rng, base = random.Random(4), prose(5, 200)
+    texts = []
+    for _ in range(60):
+        words = base[:rng.randint(120, 200)]
+        words[rng.randrange(len(words))] = "other"
+        texts.append(words)
+    sets = [{tuple(t[i:i + 4]) for i in range(len(t) - 3)} for t in texts]
+    group = list(range(60))
+    for a in range(60):
+        for b in range(a):
+            if 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]):
+                low, high = sorted((group[a], group[b]))
+                group = [low if g == high else g for g in group]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)],
+                                 "doc_id long, text string")
+    rows = jaccard_join.similar_groups(docs).collect()
+    assert {r["doc_id"]: r["component_id"] for r in rows} == dict(enumerate(group))
+
+
 def test_items_are_found_inside_documents(spark, docs, texts):
     item = " ".join(texts[1].split()[50:80]).upper().replace(" ", ", ")
     items = spark.createDataFrame([(1, item), (2, "not in there at all, this one"), (3, None), (None, item)],
