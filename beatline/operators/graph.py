@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from beatline.operators.lineage import cut_lineage
+from beatline.operators.lineage import cut_lineage, written
 
 
 def node_key():
@@ -51,6 +51,15 @@ def graph_edges(members: DataFrame) -> DataFrame:
         F.sort_array(F.collect_list("case_id")).alias("cases"))
 
 
+def case_links(members: DataFrame) -> DataFrame:
+    """Each person of a case linked to its first one: the components of ``graph_edges``
+    from one link a person instead of all pairs."""
+    m = members.select("scope", "case_id", "node").distinct()
+    first = m.groupBy("scope", "case_id").agg(F.min("node").alias("src"))
+    return (m.join(first, on=["scope", "case_id"]).where("node <> src")
+            .select("scope", "src", F.col("node").alias("dst")).distinct())
+
+
 def shared_cases_text(edges: DataFrame) -> DataFrame:
     """Shared case ids ascending (numerically), joined by commas."""
     return edges.withColumn("shared_cases", F.array_join(
@@ -125,55 +134,86 @@ def modularity(labels: DataFrame, edges: DataFrame, resolution: float = 1.0) ->
                     .alias("modularity")))
 
 
-def louvain(nodes: DataFrame, edges: DataFrame, resolution: float = 1.0, seed: int = 42,
-            max_rounds: int = 8) -> DataFrame:
-    """Weighted Louvain local moving, run in parallel over all scopes.
+def louvain(nodes: DataFrame, edges: DataFrame, resolution: float = 1.0,
+            seed: int = 42) -> DataFrame:
+    """Weighted Louvain communities of all scopes at once: (scope, node, comm).
 
-    Every round each node computes the modularity gain of joining each
-    neighbouring community (one join and one aggregation) and moves to the
-    best one if the gain is positive.  Only the nodes of one hashed half move
-    in a round, alternating, so two neighbours never swap back and forth.
-    Labels are checkpointed each round; the loop ends after two quiet rounds.
-    Returns (scope, node, comm) with comm = a node key of the community.
+    Nodes move between communities until modularity stops rising; then every community
+    becomes one node of a smaller graph, whose nodes move in turn, until a graph is left
+    in which no move pays.  ``comm`` is the smallest node key of the community; a node
+    without edges is a community of its own.
     """
-    both = cut_lineage(weighted_edges(edges))
+    both = written(weighted_edges(edges))
     m = both.groupBy("scope").agg((F.sum("w") / 2).alias("m"))
-    deg = both.groupBy("scope", F.col("src").alias("node")).agg(F.sum("w").alias("k"))
-    base = cut_lineage(nodes.select("scope", "node").join(deg, on=["scope", "node"], how="left")
-                       .join(m, on="scope", how="left")
-                       .withColumn("k", F.coalesce("k", F.lit(0.0)))
-                       .withColumn("half", F.pmod(F.xxhash64(F.lit(seed), "node"), F.lit(2))))
-    labels = cut_lineage(base.select("scope", "node", F.col("node").alias("comm")))
-    quiet = 0
-    for rnd in range(max_rounds):
-        lab = labels
-        totals = (lab.join(base, on=["scope", "node"]).groupBy("scope", "comm")
-                  .agg(F.sum("k").alias("sigma")))
-        links = (both.join(lab.withColumnsRenamed({"node": "dst"}), on=["scope", "dst"])
-                 .groupBy("scope", "src", "comm").agg(F.sum("w").alias("k_in"))
-                 .withColumnRenamed("src", "node"))
-        me = lab.join(base, on=["scope", "node"]).withColumnRenamed("comm", "own")
-        own_in = links.join(me.select("scope", "node", "own"), on=["scope", "node"]) \
-            .where(F.col("comm") == F.col("own")).select("scope", "node", F.col("k_in").alias("k_own"))
-        cand = (links.join(me, on=["scope", "node"]).where(F.col("comm") != F.col("own"))
-                .join(own_in, on=["scope", "node"], how="left")
-                .join(totals, on=["scope", "comm"])
-                .join(totals.withColumnsRenamed({"comm": "own", "sigma": "sigma_own"}),
-                      on=["scope", "own"]))
-        gain = ((F.col("k_in") - F.coalesce("k_own", F.lit(0.0))) / F.col("m")
-                - F.lit(resolution) * F.col("k")
-                * (F.col("sigma") - (F.col("sigma_own") - F.col("k"))) / (2 * F.col("m") * F.col("m")))
-        best = (cand.where(F.col("half") == rnd % 2).withColumn("gain", gain)
-                .where(F.col("gain") > 1e-12)
-                .groupBy("scope", "node").agg(
-                    F.max_by("comm", F.struct(F.col("gain"), -F.xxhash64("comm"), F.col("comm")))
-                    .alias("new")))
-        step = cut_lineage(lab.join(best, on=["scope", "node"], how="left").select(
-            "scope", "node", F.coalesce("new", "comm").alias("comm"),
-            F.col("new").isNotNull().alias("moved")))
-        moved = step.where("moved").count()
-        labels = step.drop("moved")
-        quiet = quiet + 1 if moved == 0 else 0
-        if quiet >= 2:
+    state = written(both.groupBy("scope", F.col("src").alias("node"))
+                        .agg(F.sum("w").alias("k"), F.lit(0.0).alias("loop")).join(m, on="scope"))
+    member = state.select("scope", "node", F.col("node").alias("comm"))
+    while True:
+        labels = _settled(state, both, resolution, seed)
+        if labels is None:
             break
-    return labels
+        to = labels.select("scope", "node", F.col("comm").alias("to"))
+        member = written(member.join(to.withColumnRenamed("node", "comm"), on=["scope", "comm"])
+                             .select("scope", "node", F.col("to").alias("comm")))
+        merged = written(
+            both.join(to.withColumnsRenamed({"node": "src", "to": "a"}), on=["scope", "src"])
+            .join(to.withColumnsRenamed({"node": "dst", "to": "b"}), on=["scope", "dst"])
+            .groupBy("scope", F.col("a").alias("src"), F.col("b").alias("dst"))
+            .agg(F.sum("w").alias("w")))
+        inner = merged.where("src = dst").select("scope", F.col("src").alias("node"),
+                                                 F.col("w").alias("inner"))
+        state = written(
+            labels.groupBy("scope", F.col("comm").alias("node"))
+            .agg(F.sum("k").alias("k"), F.sum("loop").alias("loop"), F.max("m").alias("m"))
+            .join(inner, on=["scope", "node"], how="left")
+            .withColumn("loop", F.col("loop") + F.coalesce("inner", F.lit(0.0))).drop("inner"))
+        both = merged.where("src <> dst")
+    names = member.groupBy("scope", "comm").agg(F.min("node").alias("name"))
+    named = member.join(names, on=["scope", "comm"]).select("scope", "node", "name")
+    return nodes.select("scope", "node").join(named, on=["scope", "node"], how="left").select(
+        "scope", "node", F.coalesce("name", "node").alias("comm"))
+
+
+def _settled(state: DataFrame, both: DataFrame, resolution: float, seed: int) -> DataFrame | None:
+    """``state`` with the community ``comm`` of each node, or None if no move raises modularity.
+
+    In each round a hashed half of the nodes, another one each time, moves to the
+    neighbouring community with the largest gain.  As neighbours that move together can
+    undo each other's gain, the best labelling is kept, and the rounds end when no node
+    wants to move or several rounds in a row bring nothing better.
+    """
+    labels = state.withColumn("comm", F.col("node"))
+    kept, best, idle, rounds = None, None, 0, 0
+    while True:
+        sigma = labels.groupBy("scope", "comm").agg(F.sum("k").alias("sigma"))
+        around = both.join(labels.select("scope", F.col("node").alias("dst"), "comm"),
+                           on=["scope", "dst"]).select("scope", F.col("src").alias("node"), "comm", "w")
+        stay = labels.select("scope", "node", "comm", F.lit(0.0).alias("w"))
+        options = (around.unionByName(stay).groupBy("scope", "node", "comm")
+                   .agg(F.sum("w").alias("k_in")).join(sigma, on=["scope", "comm"])
+                   .join(labels.withColumnRenamed("comm", "own"), on=["scope", "node"]))
+        here = F.col("comm") == F.col("own")
+        others = F.col("sigma") - F.when(here, F.col("k")).otherwise(0.0)
+        value = F.col("k_in") / F.col("m") - resolution * F.col("k") * others / (2 * F.col("m") ** 2)
+        share = ((F.col("k_in") + F.col("loop")) / (2 * F.col("m"))
+                 - resolution * F.col("k") * F.col("sigma") / (4 * F.col("m") ** 2))
+        moves = written(
+            options.withColumn("value", value).groupBy("scope", "node").agg(
+                F.max("k").alias("k"), F.max("loop").alias("loop"), F.max("m").alias("m"),
+                F.max("own").alias("own"), F.max(F.when(here, share)).alias("share"),
+                F.max_by("comm", F.struct("value", "comm")).alias("to"),
+                (F.max("value") > F.max(F.when(here, F.col("value"))) + 1e-12).alias("wants")))
+        quality, wanting = moves.agg(F.sum("share"), F.count_if("wants")).first()
+        if best is None:
+            best = quality
+        elif quality > best + 1e-9:
+            kept, best, idle = labels, quality, 0
+        else:
+            idle += 1
+        if not wanting or idle == 5:
+            return kept
+        turn = F.pmod(F.xxhash64(F.lit(seed + rounds), "scope", "node"), F.lit(2)) == 0
+        labels = moves.select("scope", "node", "k", "loop", "m",
+                              F.when(F.col("wants") & turn, F.col("to")).otherwise(F.col("own"))
+                              .alias("comm"))
+        rounds += 1

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from beatline.operators.lineage import cut_lineage
@@ -19,7 +19,7 @@ from beatline.operators.lineage import cut_lineage
 _LOCAL_BITS = 33  # monotonically_increasing_id = partition index << 33 | position
 
 
-def sequential_ids(df: DataFrame, order_cols: Sequence[str], name: str,
+def sequential_ids(df: DataFrame, order_cols: Sequence[Column | str], name: str,
                    group_cols: Sequence[str] = (), start: int = 1,
                    partitions: int | None = None) -> DataFrame:
     """Add ``name`` = 1-based position of each row in ``order_cols`` order.

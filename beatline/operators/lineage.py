@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
@@ -23,3 +25,17 @@ def cut_lineage(df: DataFrame) -> DataFrame:
             spark.sparkContext.setCheckpointDir(folder)
         return df.checkpoint(eager=True)
     return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def written(df: DataFrame) -> DataFrame:
+    """``df`` as a Parquet table below the checkpoint folder, for loops of many rounds.
+
+    A checkpoint keeps what the optimiser knew about the columns, and that knowledge doubles
+    with each round of joins; a table starts afresh.  Order and partitions are not kept.
+    """
+    folder = checkpoint_dir(df.sparkSession)
+    if not folder:
+        return cut_lineage(df)
+    path = f"{folder.rstrip('/')}/table-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

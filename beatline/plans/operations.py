@@ -155,8 +155,8 @@ def report_search(spark: SparkSession, base: str, term: str | None = "report",
         r = r.where(F.lower("title").contains(t) | F.lower("case_id").contains(t))
     if status is not None:
         r = r.where(F.col("status") == status)
-    w = Window.orderBy(F.desc("edited_at"), "report_id")
-    return r.select(F.row_number().over(w).cast("int").alias("position"), "report_id", "title",
+    r = sequential_ids(r, [F.desc("edited_at"), "report_id"], "position")
+    return r.select(F.col("position").cast("int"), "report_id", "title",
                     "case_id", "status", F.col("edited_at").alias("updated_at"))
 
 
@@ -203,8 +203,8 @@ def open_incidents(spark: SparkSession, base: str, severity: str | None = None,
         i = i.where(F.col("severity") == severity)
     if status is not None:
         i = i.where(F.col("status") == status)
-    w = Window.orderBy(F.desc("timestamp"), "id")
-    return i.select(F.row_number().over(w).cast("int").alias("position"), "id", "type",
+    i = sequential_ids(i, [F.desc("timestamp"), "id"], "position")
+    return i.select(F.col("position").cast("int"), "id", "type",
                     "severity", "status", "timestamp", "stationId")
 
 
@@ -356,14 +356,14 @@ def unit_roster(spark: SparkSession, base: str) -> DataFrame:
     u = read_table(spark, base, "patrol_units")
     prio = F.create_map(*[F.lit(x) for kv in STATUS_PRIORITY.items() for x in kv])
     shift = F.create_map(*[F.lit(x) for kv in SHIFT_BY_START.items() for x in kv])
-    w = Window.orderBy(F.desc("incidentsThisMonth"), "id")
+    u = sequential_ids(u, [F.desc("incidentsThisMonth"), "id"], "perf_rank")
     return u.select("id", "status",
                     F.coalesce(F.element_at(prio, F.col("status")), F.lit(5)).cast("int")
                     .alias("priority"),
                     F.element_at(shift, F.col("shiftStart")).alias("shift"),
                     F.col("status").isin("on-patrol", "on-break").alias("available"),
                     F.size("officers").cast("int").alias("officer_count"),
-                    F.row_number().over(w).cast("int").alias("perf_rank"))
+                    F.col("perf_rank").cast("int"))
 
 
 UNIT_ROSTER_SQL = """

@@ -97,8 +97,9 @@ def test_coaccused_fixture(spark):
     e = {(r.src, r.dst): r.weight for r in g.graph_edges(m).collect()}
     assert e == {("R1", "R2"): 2, ("A3", "R1"): 1, ("A3", "R2"): 1}
     nodes = g.graph_nodes(m)
-    comp = g.connected_components(nodes, g.graph_edges(m)).collect()
-    assert {r.component for r in comp} == {"A3"}
+    for links in (g.graph_edges(m), g.case_links(m)):
+        comp = g.connected_components(nodes, links).collect()
+        assert {r.component for r in comp} == {"A3"}
     assert {r.node: r.degree for r in g.degrees(nodes, g.graph_edges(m)).collect()} == \
         {"R1": 2, "R2": 2, "A3": 2}
 
@@ -140,6 +141,18 @@ def test_louvain_planted(spark):
     assert q > g.modularity(single, edges).first().modularity and q > 0.3
 
 
+def test_louvain_merges_communities_of_a_ring(spark):
+    from beatline.operators import graph as g
+    edges = spark.createDataFrame([("s", f"n{i}", f"n{(i + 1) % 300}", 1) for i in range(300)],
+                                  "scope string, src string, dst string, weight long")
+    nodes = spark.createDataFrame([("s", f"n{i}") for i in range(300)] + [("s", "alone")],
+                                  "scope string, node string")
+    labels = g.louvain(nodes, edges).cache()
+    assert g.modularity(labels, edges).first().modularity > 0.8
+    assert labels.count() == 301
+    assert labels.where("node = 'alone' and comm = 'alone'").count() == 1
+
+
 def test_communities_stay_in_components(spark):
     base = data_dir("sf0.001")
     rows = nw.louvain_communities(spark, base).collect()
