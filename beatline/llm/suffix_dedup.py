@@ -89,7 +89,7 @@ def runs_of(parts: list[np.ndarray], depth: int) -> pd.DataFrame:
     part = np.searchsorted(starts, low, "right") - 1
     return pd.DataFrame({"part": part, "at": low - starts[part], "n": high - low + 1,
                          "digit": digit[low].view(np.int64),
-                         "rest": (hashes.of(low, high + depth) >> np.uint64(33)).astype(np.int64)})
+                         "rest": hashes.of(low, high + depth).view(np.int64)})
 
 
 def first_copies(rows: pd.DataFrame, by: list[str]) -> pd.DataFrame:
@@ -138,7 +138,7 @@ def repeated_places(docs: DataFrame, depth: int) -> DataFrame:
             if parts:
                 yield rows(parts, owners)
 
-    found = docs.mapInPandas(runs, "digit long, rest int, doc long, at long, n int, known boolean")
+    found = docs.mapInPandas(runs, "digit long, rest long, doc long, at long, n int, known boolean")
     same = Window.partitionBy("digit").orderBy("rest", "doc", "at")
     place = F.struct("doc", "at", "n")
     before = F.lag("rest").over(same)

@@ -158,6 +158,12 @@ def test_repeated_bytes_are_cut(docs, empty, texts):
     assert suffix_dedup.without_repeats(empty).count() == 0
 
 
+def test_different_runs_have_different_hashes():
+    texts = np.random.default_rng(1).integers(97, 123, (150_000, 100), dtype=np.uint8)
+    runs = suffix_dedup.runs_of(list(texts), 100)
+    assert len(runs) == len(texts) and runs["rest"].is_unique
+
+
 def test_similar_documents_form_groups(docs, empty):
     rows = jaccard_join.similar_groups(docs).collect()
     assert {r["doc_id"]: r["component_id"] for r in rows} == {
