@@ -19,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from beatline.llm.common import read, saved
@@ -27,7 +27,7 @@ from beatline.llm.common import read, saved
 NO_ID = -(1 << 63)
 GRAM = 32         # bytes of the strings whose smallest hash is the first digit
 BUFFER = 1 << 20  # bytes hashed at a time
-TAG = 1 << 40     # positions carry a few bits of the text's hash above this
+PLACE = ["doc", "tag", "at"]  # key, hash of the text, position
 
 BASE = 0x5851F42D4C957F2D
 MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -95,11 +95,17 @@ def runs_of(parts: list[np.ndarray], depth: int) -> pd.DataFrame:
 def first_copies(rows: pd.DataFrame, by: list[str]) -> pd.DataFrame:
     """Mark all but the first of equal rows as known repeats, so that one row goes on for all.
 
-    Known repeats get keys of their own: they needn't meet anything any more.
+    Known repeats get keys of their own: they needn't meet anything any more.  A place that
+    comes twice, from a document delivered twice, is one place.
     """
-    rows = rows.sort_values(["doc", "at"], ignore_index=True)
+    rows = rows.sort_values(PLACE, ignore_index=True)
+    doc, tag, at = (rows[c].to_numpy() for c in PLACE)
+    again = (doc[1:] == doc[:-1]) & (tag[1:] == tag[:-1]) & (at[1:] == at[:-1])
+    if again.any():
+        rows = rows[np.append(True, ~again)].reset_index(drop=True)
+        doc, tag, at = (rows[c].to_numpy() for c in PLACE)
     rows["known"] = rows.duplicated(by)
-    own = (rows["doc"].to_numpy() * 1_000_003 + rows["at"].to_numpy()) * BASE_SIGNED
+    own = ((doc * 1_000_003 ^ tag) + at) * BASE_SIGNED
     rows["digit"] = np.where(rows["known"], own, rows["digit"])
     return rows
 
@@ -113,14 +119,22 @@ def segments(data: np.ndarray, depth: int) -> Iterator[tuple[int, np.ndarray]]:
         yield at, data[at:at + BUFFER]
 
 
+def came_again(order: WindowSpec) -> Column:
+    """Whether the row before is the same place of the same document."""
+    return F.coalesce(F.lag(F.struct(*PLACE)).over(order) == F.struct(*PLACE), F.lit(False))
+
+
 def repeated_places(docs: DataFrame, depth: int) -> DataFrame:
-    """``doc``, ``at``, ``n``: runs of ``n`` places whose next ``depth`` bytes occurred before."""
+    """``doc``, ``tag``, ``at``, ``n``: runs of ``n`` places whose next ``depth`` bytes occurred before.
+
+    ``docs`` has ``doc``, ``tag`` and ``text``.  Rows that agree in ``doc`` and ``tag`` are one document.
+    """
     def runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         def rows(parts, owners) -> pd.DataFrame:
             found = runs_of(parts, depth)
-            doc, offset = np.array(owners, np.int64).T
+            doc, tag, offset = np.array(owners, np.int64).T
             part = found.pop("part").to_numpy()
-            return first_copies(found.assign(doc=doc[part], at=found["at"] + offset[part]),
+            return first_copies(found.assign(doc=doc[part], tag=tag[part], at=found["at"] + offset[part]),
                                 ["digit", "rest"])
 
         for batch in batches:
@@ -130,7 +144,7 @@ def repeated_places(docs: DataFrame, depth: int) -> DataFrame:
                     if len(part) < depth:
                         continue
                     parts.append(part)
-                    owners.append((doc, tag + at))
+                    owners.append((doc, tag, at))
                     size += len(part)
                     if size >= BUFFER:
                         yield rows(parts, owners)
@@ -138,21 +152,21 @@ def repeated_places(docs: DataFrame, depth: int) -> DataFrame:
             if parts:
                 yield rows(parts, owners)
 
-    found = docs.mapInPandas(runs, "digit long, rest long, doc long, at long, n int, known boolean")
-    same = Window.partitionBy("digit").orderBy("rest", "doc", "at")
-    place = F.struct("doc", "at", "n")
+    found = docs.mapInPandas(runs, "digit long, rest long, doc long, tag long, at long, n int, known boolean")
+    same = Window.partitionBy("digit").orderBy("rest", *PLACE)
+    place = F.struct(*PLACE, "n")
     before = F.lag("rest").over(same)
     sorted_runs = saved(
-        found.withColumn("before", before).withColumn("head", F.first(place).over(
+        found.withColumn("before", before).withColumn("again", came_again(same)).withColumn("head", F.first(place).over(
             same.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
         .withColumn("repeat", F.col("known") | F.coalesce(F.col("before") == F.col("rest"), F.lit(False)))
         # A run that differs from the one before leaves both it and the head of the group open.
-        .where("repeat or before is not null")
+        .where("not again and (repeat or before is not null)")
         .select("repeat", F.explode(F.when(F.col("repeat"), F.array(place))
                                     .otherwise(F.array(place, "head"))).alias("run"))
         .select("repeat", "run.*"), "runs", release=True)
 
-    unsure = (sorted_runs.where("not repeat").groupBy("doc", F.floor(F.col("at") / TAG).alias("text_tag"))
+    unsure = (sorted_runs.where("not repeat").groupBy("doc", "tag")
               .agg(F.collect_set(F.struct("at", "n")).alias("runs")))
 
     def places(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -164,23 +178,24 @@ def repeated_places(docs: DataFrame, depth: int) -> DataFrame:
                     data = np.frombuffer(text.encode(), np.uint8)
                     for part in range(0, len(runs), 5000):
                         at, n = np.array([(r["at"], r["n"]) for r in runs[part:part + 5000]]).T
-                        blocks = [data[a:a + m + depth - 1] for a, m in zip((at - tag).tolist(), n.tolist())]
+                        blocks = [data[a:a + m + depth - 1] for a, m in zip(at.tolist(), n.tolist())]
                         hashes = Hashes(np.concatenate(blocks))
                         start = np.cumsum([0, *map(len, blocks)])[:-1]
                         step = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
                         first = np.repeat(start, n) + step
                         found.append(pd.DataFrame({
                             "digit": hashes.of(first, first + depth).view(np.int64),
-                            "doc": doc, "at": np.repeat(at, n) + step}))
+                            "doc": doc, "tag": tag, "at": np.repeat(at, n) + step}))
                 yield first_copies(pd.concat(found), ["digit"])
 
+    same = Window.partitionBy("digit").orderBy(*PLACE)
     single = saved(
-        docs.join(unsure, ["doc", "text_tag"])
-        .mapInPandas(places, "digit long, doc long, at long, known boolean")
-        .withColumn("repeat", F.col("known") | F.lag("doc").over(
-            Window.partitionBy("digit").orderBy("doc", "at")).isNotNull())
-        .where("repeat").select("doc", "at", F.lit(1).alias("n")), "places", release=True)
-    return sorted_runs.where("repeat").select("doc", "at", "n").union(single)
+        docs.join(unsure, ["doc", "tag"])
+        .mapInPandas(places, "digit long, doc long, tag long, at long, known boolean")
+        .withColumn("repeat", F.col("known") | F.lag("doc").over(same).isNotNull())
+        .withColumn("again", came_again(same))
+        .where("repeat and not again").select(*PLACE, F.lit(1).alias("n")), "places", release=True)
+    return sorted_runs.where("repeat").select(*PLACE, "n").union(single)
 
 
 def cut(data: bytes, places, depth: int) -> tuple[bytes, int]:
@@ -201,15 +216,14 @@ def without_repeats(df: DataFrame, key: str = "doc_id", text: str = "text",
     A byte goes if it lies in ``depth`` bytes that also start earlier: in a row with a smaller
     ``key``, or earlier in the same text.  A null text is empty, a null key the smallest.
     Equal rows count as one document and get the same result; other rows that share a key
-    are told apart by a hash of their texts.
+    are told apart by a 64-bit hash of their texts, which also puts them in order.
     """
     row = F.coalesce(F.col(key).cast("long"), F.lit(NO_ID))
     content = F.coalesce(F.col(text), F.lit(""))
-    tag = F.pmod(F.xxhash64(content), F.lit(1 << 12))
-    docs = df.select(row.alias("doc"), tag.alias("text_tag"), (tag * TAG).alias("tag"), content.alias("text"))
-    places = (repeated_places(docs, depth).groupBy(F.col("doc").alias("_doc"),
-                                                   F.floor(F.col("at") / TAG).alias("_tag"))
-              .agg(F.collect_list(F.struct((F.col("at") % TAG).alias("at"), "n")).alias("_places")))
+    tag = F.xxhash64(content)
+    docs = df.select(row.alias("doc"), tag.alias("tag"), content.alias("text"))
+    places = (repeated_places(docs, depth).groupBy(F.col("doc").alias("_doc"), F.col("tag").alias("_tag"))
+              .agg(F.collect_list(F.struct("at", "n")).alias("_places")))
 
     @F.pandas_udf("kept binary, n_spans long")
     def trimmed(texts: pd.Series, places: pd.Series) -> pd.DataFrame:

@@ -158,6 +158,21 @@ def test_repeated_bytes_are_cut(docs, empty, texts):
     assert suffix_dedup.without_repeats(empty).count() == 0
 
 
+def test_a_document_delivered_twice_is_one_document(spark):
+    one, two, three = (" ".join(prose(seed, 60)) for seed in (20, 21, 22))
+    rows = [(1, one), (1, one), (2, two + one), (2, two + one), (3, three + two[:150] + "."), (3, one[:200] + three),
+            (3, one[:200] + three), *[(None, f"{i} " + " ".join(prose(100 + i, 30))) for i in range(300)]]
+    kept = [(r["doc_id"], r["text"], bytes(r["kept"]).decode()) for r in suffix_dedup.without_repeats(
+        spark.createDataFrame(rows, "doc_id long, text string").repartition(5)).collect()]
+    assert sorted(k for d, _, k in kept if d == 1) == [one, one]
+    assert [k for d, _, k in kept if d == 2] == [two, two]
+    assert all(t == k for d, t, k in kept if d is None) and len(kept) == len(rows)
+    # The texts of one id repeat each other, in the order of their hashes.
+    third = {t: k for d, t, k in kept if d == 3}
+    assert sorted(map(len, third.values())) in (
+        sorted([len(three) + 1, 0]), sorted([1, len(three)]))
+
+
 def test_different_runs_have_different_hashes():
     texts = np.random.default_rng(1).integers(97, 123, (150_000, 100), dtype=np.uint8)
     runs = suffix_dedup.runs_of(list(texts), 100)
