@@ -21,11 +21,21 @@ def good_documents(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame
     return quality_rules.judge(docs, rules).where("kept").select(docs.columns)
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a ``row`` number of its own for each row, as ids can be missing or shared.
+
+    It is written, because the numbers would change if the rows came in another order.
+    """
+    return saved(docs.withColumn("row", F.monotonically_increasing_id()), "numbered", release=True)
+
+
 def one_of_each_group(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """The document with the smallest id of every group of near copies."""
-    groups = jaccard_join.similar_groups(docs, width=5, percent=80)
-    copies = groups.where("component_id <> doc_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """The document with the smallest id of every group of near copies; one without an id comes last."""
+    rows = numbered(docs)
+    groups = jaccard_join.similar_groups(rows, "row", width=5, percent=80)
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row"))
+    kept = groups.join(rows.select("row", "doc_id"), "row").groupBy("component_id").agg(first.alias("first"))
+    return rows.join(kept.select("first.row"), "row", "left_semi").select(docs.columns)
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
@@ -40,8 +50,10 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame, base: str) -
 
 def without_benchmark_items(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Documents in which no benchmark item was found."""
-    leaks = decontaminate.contained_items(docs, read(spark, base, "benchmark"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    rows = numbered(docs)
+    texts = rows.select(F.col("row").alias("doc_id"), "text")
+    leaks = decontaminate.contained_items(texts, read(spark, base, "benchmark"))
+    return rows.join(leaks.select(F.col("doc_id").alias("row")).distinct(), "row", "left_anti").select(docs.columns)
 
 
 def encoded(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:

@@ -14,6 +14,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from beatline.llm import (byte_bpe, class_lm, decontaminate, jaccard_join, license_scan,
                           quality_rules, suffix_dedup, token_counts, token_store, warc)
 from beatline.llm.common import shared_folder
@@ -217,6 +218,20 @@ def test_items_are_found_inside_documents(spark, docs, texts):
         (1, 1, 1.0), (2, 1, 1.0), (3, 1, 1.0), (7, 1, 1.0)}
 
 
+def test_pipeline_cleans_documents_without_an_id_of_their_own(spark, tmp_path):
+    copy, leak, other = (" ".join(prose(seed, 80)) for seed in (30, 31, 32))
+    rows = [(None, copy), (None, copy), (8, copy), (5, copy), (None, leak), (7, leak), (7, other), (None, "a b")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    left = corpus_pipeline.one_of_each_group(spark, docs, "")
+    assert sorted(map(repr, left.collect())) == sorted(map(repr, docs.where(
+        F.col("text").isin(other, "a b") | (F.col("doc_id") == 5) | ((F.col("text") == leak) & (F.col("doc_id") == 7))
+    ).collect()))
+    items = spark.createDataFrame([(1, " ".join(leak.split()[20:50]))], "item_id long, text string")
+    items.write.parquet(f"{tmp_path}/benchmark.parquet")
+    clean = corpus_pipeline.without_benchmark_items(spark, docs, str(tmp_path))
+    assert sorted(r["text"] for r in clean.collect()) == sorted([copy] * 4 + [other, "a b"])
+
+
 def test_classes_predict_held_out_text_better_than_single_words(spark, empty):
     rng = random.Random(5)
     left, right = prose(8, 60), prose(9, 60)  # words of two kinds that take turns
