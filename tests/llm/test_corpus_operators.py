@@ -242,3 +242,16 @@ def test_classes_predict_held_out_text_better_than_single_words(spark, empty):
     assert new[1] > 0.9 * new[0]
     blank = class_lm.train(empty)
     assert class_lm.score(docs, blank).where("n_known > 0").count() == 0
+
+
+def test_all_but_rare_words_are_clustered_by_their_neighbours(spark):
+    rng = random.Random(6)
+    # Two kinds of words with one ending take turns; most are far from the commonest.
+    left, right = ([f"{kind}{i}xx" for i in range(1500)] for kind in "pq")
+    rows = [(" ".join(w for _ in range(50) for w in (rng.choice(left), rng.choice(right))),) for _ in range(1200)]
+    model = class_lm.train(spark.createDataFrame(rows, "text string"), classes=4)
+    kinds = []
+    for kind in (left, right):
+        ids, ending, _ = next(class_lm.words([" ".join(kind)]))
+        kinds.append(set(model.label[model.units.of(ids, ending)].tolist()))
+    assert len(model.units.ids) == 3000 and not kinds[0] & kinds[1]
