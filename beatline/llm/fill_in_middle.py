@@ -82,6 +82,7 @@ def fill_in_middle(df: DataFrame, key: str = "doc_id", text: str = "text", seed:
     is ``plain`` and the output the text itself for other texts, for empty ones and for those
     that hold a mark; they have no parts.  The draws depend on ``seed`` and ``key``, so rows with
     the same key and text get the same output.  A null text counts as empty, a null key as ''.
+    Other columns come through; one that is called like ``out`` is replaced.
     """
     check_marks(marks)
 
@@ -97,13 +98,12 @@ def fill_in_middle(df: DataFrame, key: str = "doc_id", text: str = "text", seed:
         pieces = [pc.if_else(plain, pa.scalar(None, pa.string()), p) for p in pieces]
         return pa.StructArray.from_arrays([n, form, *pieces], ["n", "form", "prefix", "middle", "suffix"])
 
-    found, (p, s, m) = F.col("_parts"), map(F.lit, marks)
+    found, (p, s, m) = F.col(out), map(F.lit, marks)
     prefix, middle, suffix = (found[name] for name in ("prefix", "middle", "suffix"))
     whole = F.coalesce(F.col(text), F.lit(""))
     output = (F.when(found["form"] == "psm", F.concat(p, prefix, s, suffix, m, middle))
               .when(found["form"] == "spm", F.concat(s, suffix, p, prefix, m, middle)).otherwise(whole))
-    return df.withColumn("_parts", parts(whole, *draws(key, seed))).withColumn(
-        out, F.struct("_parts.*", output.alias("output"))).drop("_parts")
+    return df.withColumn(out, parts(whole, *draws(key, seed))).withColumn(out, found.withField("output", output))
 
 
 def restored(output: Column, form: Column, marks: Sequence[str] = MARKS) -> Column:

@@ -157,8 +157,8 @@ def encode_and_decode(df: DataFrame, model_path: str, text: str = "text", ids: s
         rows = [model.encode(t) for t in texts]
         return pd.DataFrame({"ids": rows, "decoded": list(map(model.decode, rows))}, dtype=object)
 
-    both = df.withColumn("_coded", coded(F.coalesce(F.col(text), F.lit(""))))
-    return both.withColumns({ids: F.col("_coded.ids"), out: F.col("_coded.decoded")}).drop("_coded")
+    both = df.withColumn(ids, coded(F.coalesce(F.col(text), F.lit(""))))
+    return both.withColumns({ids: F.col(ids)["ids"], out: F.col(ids)["decoded"]})
 
 
 def encoded_documents(spark: SparkSession, base: str, model_path: str | None = None) -> DataFrame:
