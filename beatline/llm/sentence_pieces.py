@@ -5,9 +5,10 @@ names the pieces that end at a character; the one wanted is the piece that BPE l
 to the last piece of the text before it.  The table is filled from left to right, in time
 that grows with the length of the text, and the ids are read off it backwards.
 
-No piece of such a vocabulary goes on from another character to a space mark, so a text is
-encoded in stretches that begin with space marks, and what a stretch encodes to is kept for
-the next time.  For a vocabulary that has such pieces, the whole text is one stretch.
+No piece of such a vocabulary goes on from another character to a space mark, and line feeds
+are in no longer piece, so a text is encoded in stretches that begin with space marks or end at a
+line feed, and what a stretch encodes to is kept for the next time.  For a vocabulary that has
+pieces across these places, the whole text is one stretch.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from array import array
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,16 +28,16 @@ from beatline.llm.common import read
 MODEL_FILE = "piece_bpe_32k.model"
 SPACE_MARK = "▁"
 NO_PIECE = float("-inf")
-STRETCH = re.compile(f"{SPACE_MARK}*[^{SPACE_MARK}]+|{SPACE_MARK}+")
+STRETCH = re.compile(f"{SPACE_MARK}*[^{SPACE_MARK}\n]+|{SPACE_MARK}+|\n")
 
 
 class PieceBpe:
     """Encoder and decoder for one BPE model file with byte fallback, without symbols of the user's own.
 
-    At most ``keep`` stretches of up to 64 characters are remembered at a time.
+    About ``keep`` pairs of pieces and twice as many stretches of up to 64 characters are remembered at a time.
     """
 
-    def __init__(self, model_path: str, keep: int = 500_000):
+    def __init__(self, model_path: str, keep: int = 300_000):
         import ahocorasick
         from sentencepiece import SentencePieceProcessor
 
@@ -46,15 +47,16 @@ class PieceBpe:
         self.id = {library.id_to_piece(i): i for i in all_ids
                    if not (library.is_byte(i) or library.is_control(i) or library.is_unknown(i))}
         self.score = {piece: library.get_score(i) for piece, i in self.id.items()}
-        self.automaton = ahocorasick.Automaton()
+        self.automaton, self.known, self.pairs = ahocorasick.Automaton(), [], 0
         for piece in self.id:
             if len(piece) > 1:  # single characters need no search
-                self.automaton.add_word(piece, piece)
+                # The dict keeps which pieces BPE leaves next to this one.
+                self.known.append({})
+                self.automaton.add_word(piece, (len(piece), piece, self.known[-1]))
         self.automaton.make_automaton()
-        whole = any(re.search(f"[^{SPACE_MARK}]{SPACE_MARK}", piece) for piece in self.id)
+        whole = any(re.search(f"[^{SPACE_MARK}]{SPACE_MARK}|.\n|\n.", piece, re.S) for piece in self.id)
         self.stretches = (lambda text: [text] if text else []) if whole else STRETCH.findall
-        self.keep, self.seen = keep, {}
-        self.neighbours = lru_cache(maxsize=400_000)(self._neighbours)
+        self.keep, self.seen, self.older = keep, {}, {}
 
     def merged(self, text: str) -> list[str]:
         """BPE by its definition: join the neighbours with the best score, the leftmost first."""
@@ -70,8 +72,13 @@ class PieceBpe:
                 pairs[at] = score(parts[at] + parts[at + 1], NO_PIECE)
         return parts
 
-    def _neighbours(self, left: str, right: str) -> bool:
+    def neighbours(self, left: str, right: str) -> bool:
         """Whether BPE leaves the two pieces as they are when they meet."""
+        self.pairs += 1
+        if self.pairs > self.keep:
+            self.pairs = 0
+            for known in self.known:
+                known.clear()
         return self.merged(left + right) == [left, right]
 
     def last_pieces(self, text: str) -> list[str]:
@@ -80,37 +87,40 @@ class PieceBpe:
         Where no longer piece fits, that is the last character, known to the model or not.
         """
         last, found = list(text), -1
-        for end, piece in self.automaton.iter(text):  # of those that end together, the longest first
+        for end, (size, piece, known) in self.automaton.iter(text):  # of those that end together, the longest first
             if end > found:
-                before = end - len(piece)
-                if before < 0 or self.neighbours(last[before], piece):
-                    last[end], found = piece, end
+                if size <= end:
+                    left = last[end - size]
+                    if (fits := known.get(left)) is None:
+                        fits = known[left] = self.neighbours(left, piece)
+                    if not fits:
+                        continue
+                last[end], found = piece, end
         return last
 
     def encode_stretch(self, text: str) -> bytes:
-        last, at, ids = self.last_pieces(text), len(text), array("i")
-        while at:
-            piece = last[at - 1]
+        last, at, ids = self.last_pieces(text), len(text) - 1, []
+        while at >= 0:
+            piece = last[at]
             at -= len(piece)
-            if piece in self.id:
-                ids.append(self.id[piece])
+            if (known := self.id.get(piece)) is not None:
+                ids.append(known)
             else:
                 ids.extend(self.byte[b] for b in reversed(piece.encode()))
-        ids.reverse()
-        return ids.tobytes()
+        return array("i", ids[::-1]).tobytes()
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of ``text``, without begin or end."""
         seen, stretches = self.seen, self.stretches(self.library.normalize(text))
         packed = list(map(seen.get, stretches))
         if None in packed:
-            if len(seen) > self.keep:
-                seen.clear()
             for i, stretch in enumerate(stretches):
                 if packed[i] is None:
-                    packed[i] = seen.get(stretch) or self.encode_stretch(stretch)
+                    packed[i] = seen.get(stretch) or self.older.get(stretch) or self.encode_stretch(stretch)
                     if len(stretch) <= 64:
                         seen[stretch] = packed[i]
+            if len(seen) > self.keep:  # what is used again moves on to the next dict
+                self.older, self.seen = seen, {}
         return np.frombuffer(b"".join(packed), "i4")
 
     def decode(self, ids: np.ndarray) -> str:
@@ -130,20 +140,18 @@ def encode(df: DataFrame, model_path: str, text: str = "text", ids: str = "ids")
     repeated rows and other columns come through as they are; a column that is called like
     ``ids`` is replaced.  ``model_path`` must be readable on every executor.
     """
-    @F.pandas_udf("array<int>")
-    def encoded(texts: pd.Series) -> pd.Series:
-        model = codec(model_path)
-        return pd.Series([model.encode(t) for t in texts], dtype=object)
+    @F.arrow_udf("array<int>")
+    def encoded(texts: pa.Array) -> pa.Array:
+        return coded(codec(model_path), texts, False)[0]
 
     return df.withColumn(ids, encoded(F.coalesce(F.col(text), F.lit(""))))
 
 
 def decode(df: DataFrame, model_path: str, ids: str = "ids", out: str = "decoded") -> DataFrame:
     """Add ``out``: the text that ``ids`` stand for; null ids give an empty text."""
-    @F.pandas_udf("string")
-    def decoded(rows: pd.Series) -> pd.Series:
-        model = codec(model_path)
-        return pd.Series([model.decode(np.asarray(r, "i4")) for r in rows], dtype=object)
+    @F.arrow_udf("string")
+    def decoded(rows: pa.Array) -> pa.Array:
+        return pa.array([codec(model_path).decode(row.values.to_numpy()) for row in rows], pa.string())
 
     return df.withColumn(out, decoded(F.coalesce(F.col(ids), F.array().cast("array<int>"))))
 
@@ -151,14 +159,25 @@ def decode(df: DataFrame, model_path: str, ids: str = "ids", out: str = "decoded
 def encode_and_decode(df: DataFrame, model_path: str, text: str = "text", ids: str = "ids",
                       out: str = "decoded") -> DataFrame:
     """Add what ``encode`` and then ``decode`` add, in one pass with one Python worker a task."""
-    @F.pandas_udf("ids array<int>, decoded string")
-    def coded(texts: pd.Series) -> pd.DataFrame:
-        model = codec(model_path)
-        rows = [model.encode(t) for t in texts]
-        return pd.DataFrame({"ids": rows, "decoded": list(map(model.decode, rows))}, dtype=object)
-
-    both = df.withColumn(ids, coded(F.coalesce(F.col(text), F.lit(""))))
-    return both.withColumns({ids: F.col(ids)["ids"], out: F.col(ids)["decoded"]})
+    @F.arrow_udf("ids array<int>, decoded string")
+    def both(texts: pa.Array) -> pa.Array:
+        return pa.StructArray.from_arrays(coded(codec(model_path), texts, True), ["ids", "decoded"])
+
+    found = df.withColumn(ids, both(F.coalesce(F.col(text), F.lit(""))))
+    return found.withColumns({ids: F.col(ids)["ids"], out: F.col(ids)["decoded"]})
+
+
+def coded(model: PieceBpe, texts: pa.Array, back: bool) -> list[pa.Array]:
+    """The ids of each text and, if ``back``, what they decode to; one text at a time is held in Python."""
+    flat, ends, decoded = array("i"), array("i", [0]), []
+    for text in texts:
+        ids = model.encode(text.as_py())
+        flat.frombytes(ids.tobytes())
+        ends.append(len(flat))
+        if back:
+            decoded.append(pa.scalar(model.decode(ids), pa.string()))
+    lists = pa.ListArray.from_arrays(pa.array(np.frombuffer(ends, "i4")), pa.array(np.frombuffer(flat, "i4")))
+    return [lists, pa.array(decoded, pa.string())] if back else [lists]
 
 
 def encoded_documents(spark: SparkSession, base: str, model_path: str | None = None) -> DataFrame:
