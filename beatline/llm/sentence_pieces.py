@@ -37,7 +37,7 @@ class PieceBpe:
     About ``keep`` pairs of pieces and twice as many stretches of up to 64 characters are remembered at a time.
     """
 
-    def __init__(self, model_path: str, keep: int = 300_000):
+    def __init__(self, model_path: str, keep: int = 400_000):
         import ahocorasick
         from sentencepiece import SentencePieceProcessor
 
@@ -175,7 +175,7 @@ def coded(model: PieceBpe, texts: pa.Array, back: bool) -> list[pa.Array]:
         flat.frombytes(ids.tobytes())
         ends.append(len(flat))
         if back:
-            decoded.append(pa.scalar(model.decode(ids), pa.string()))
+            decoded.append(model.decode(ids))
     lists = pa.ListArray.from_arrays(pa.array(np.frombuffer(ends, "i4")), pa.array(np.frombuffer(flat, "i4")))
     return [lists, pa.array(decoded, pa.string())] if back else [lists]
 

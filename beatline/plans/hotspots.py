@@ -14,6 +14,7 @@ from beatline.operators import spatial as sp
 from beatline.operators.cases import cases
 from beatline.operators.lineage import cut_lineage
 from beatline.plans.sql_base import CASE_BASE_SQL
+from beatline.sources.sinks import write_table
 
 NOISE_FLOOR = 0.70
 SMALL_CLUSTER = 30
@@ -175,22 +176,30 @@ def hotspot_model_selection(spark: SparkSession, base: str) -> DataFrame:
     return hotspot_benchmark(spark, base)[0]
 
 
-def hotspot_detection_job(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
-    """Cluster, score, select; write clusters, summaries and benchmark when given a folder."""
+def selected_hotspots(spark: SparkSession, base: str) -> dict[str, DataFrame]:
+    """The benchmark of all models, and points and summaries of each district's selected one."""
     bench, labelled = hotspot_benchmark(spark, base)
+    bench = cut_lineage(bench)
     winners = bench.where("is_selected_model").select("district_name", "model")
     clusters = labelled.join(winners, on=["district_name", "model"], how="left_semi")
     summary = cluster_summary(clusters.drop("model"), "selected").drop("model").join(
         winners, on="district_name")
+    return {"hotspot_model_benchmark": bench,
+            "hotspot_clusters": clusters.select("fir_id", "latitude", "longitude", "cluster_id",
+                                                "model", "district_name"),
+            "hotspot_summary": summary}
+
+
+def hotspot_detection_job(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Cluster, score, select; write clusters, summaries and benchmark when given a folder."""
+    tables = selected_hotspots(spark, base)
     if out_dir:
         root = out_dir.rstrip("/")
-        bench.write.mode("errorifexists").parquet(f"{root}/hotspot_model_benchmark")
-        clusters.select("fir_id", "latitude", "longitude", "cluster_id", "model",
-                        "district_name").write.mode("errorifexists").partitionBy(
-            "district_name").parquet(f"{root}/hotspot_clusters")
-        summary.write.mode("errorifexists").parquet(f"{root}/hotspot_summary")
+        for name, df in tables.items():
+            keys = ["district_name"] if name == "hotspot_clusters" else []
+            write_table(df, f"{root}/{name}", partition_by=keys)
         return spark.read.parquet(f"{root}/hotspot_summary")
-    return summary
+    return tables["hotspot_summary"]
 
 
 def clusters_api(spark: SparkSession, base: str, district: str = "Varunapura City",
