@@ -74,6 +74,11 @@ REQUEST_LOG = _struct(
     ("request_id", L), ("ts", TS), ("user_badge_id", S), ("method", S), ("path", S),
     ("status_code", I), ("elapsed_ms", D))
 
+REPORT_LINES = _struct(("line_id", L), ("file", S), ("line", S))
+
+VOICE_TURNS = _struct(("voice_id", L), ("audit_id", L), ("at", TS), ("detected_language", S),
+                      ("transcript", S))
+
 SCHEMAS: dict[str, T.StructType] = {
     "fir_records": FIR_RECORDS,
     "district_geo": DISTRICT_GEO,
@@ -87,6 +92,8 @@ SCHEMAS: dict[str, T.StructType] = {
     "report_edits": REPORT_EDITS,
     "notifications": NOTIFICATIONS,
     "request_log": REQUEST_LOG,
+    "report_lines": REPORT_LINES,
+    "voice_turns": VOICE_TURNS,
 }
 
 

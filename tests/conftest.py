@@ -13,7 +13,7 @@ from beatline.session import build_session
 
 TABLES = ["fir_records", "district_geo", "patrol_units", "incident_feed", "incident_updates",
           "unit_pings", "agent_audit", "chat_sessions", "chat_messages", "report_edits",
-          "notifications", "request_log"]
+          "notifications", "request_log", "report_lines", "voice_turns"]
 
 
 def data_dir(scale: str) -> str:
