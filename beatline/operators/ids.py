@@ -51,6 +51,19 @@ def sequential_ids(df: DataFrame, order_cols: Sequence[Column | str], name: str,
         "_seq_p", "_seq_m", "_seq_n", "_seq_first", "_seq_off")
 
 
+def with_next(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str],
+              columns: dict[str, str]) -> DataFrame:
+    """Add values of the next row in its group; ``columns`` maps new names to columns, null in the last row.
+
+    Neighbours are found by their numbers, so that one very long group is spread over many
+    tasks, where a window would put it into one.  Groups with a null key have no next rows.
+    """
+    placed = sequential_ids(df, order_cols, "_place", group_cols)
+    after = placed.select(*group_cols, (F.col("_place") - 1).alias("_place"),
+                          *(F.col(old).alias(new) for new, old in columns.items()))
+    return placed.join(after, [*group_cols, "_place"], "left").drop("_place")
+
+
 def rank_values(df: DataFrame, value_col: str, id_name: str) -> DataFrame:
     """Distinct non-null values of a dimension-sized column with ids 1..n.
 

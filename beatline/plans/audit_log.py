@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from beatline.operators.ids import sequential_ids
+from beatline.operators.ids import sequential_ids, with_next
 from beatline.plans.assistant import audit_rows
 from beatline.sources.store import append_batch, appended_rows, publish_tables, published_tables
 from beatline.sources.tables import read_table
@@ -27,11 +27,9 @@ def append_audit_rows(spark: SparkSession, base: str, store: str | None = None)
     messages adds nothing.  Rows once logged never change.
     """
     messages = read_table(spark, base, "chat_messages").drop("thinking")
-    # Numbered across tasks, so that one very long session is no single task's work.
-    placed = sequential_ids(messages, ["created_at", "id"], "place", ["session_id"])
-    after = placed.where(F.col("sender") == "assistant").select(
-        "session_id", (F.col("place") - 1).alias("place"), F.col("text").alias("final_answer"))
-    questions = placed.where(F.col("sender") == "user").join(after, ["session_id", "place"], "left")
+    followed = with_next(messages, ["session_id"], ["created_at", "id"], {"answered_by": "sender", "answer": "text"})
+    questions = followed.where(F.col("sender") == "user").withColumn(
+        "final_answer", F.when(F.col("answered_by") == "assistant", F.col("answer")))
 
     top = read_table(spark, base, "agent_audit").agg(F.max("audit_id")).first()[0] or 0
     if store:
