@@ -38,3 +38,29 @@ def in_box(lat: Column, lon: Column, lat_range=STATE_LAT, lon_range=STATE_LON) -
 def jitter_radius_deg(area_km2: Column) -> Column:
     raw = F.lit(JITTER_SHRINK) * F.sqrt(area_km2 / F.lit(math.pi)) / F.lit(KM_PER_DEGREE)
     return F.least(F.greatest(raw, F.lit(JITTER_MIN_DEG)), F.lit(JITTER_MAX_DEG))
+
+
+def box_distances_m(a: dict[str, Column], b: dict[str, Column]) -> tuple[Column, Column]:
+    """Bounds of the distances between the places in two boxes: none is nearer, none is farther.
+
+    A box has lo_lat, hi_lat, lo_lon and hi_lon.  The bounds hold for boxes north of the equator and
+    up to some hundred kilometres apart; there they are close to the true distances.
+    """
+    def length(far: bool, lat: Column) -> Column:
+        spans = []
+        for axis in ("lat", "lon"):
+            gaps = [b[f"hi_{axis}"] - a[f"lo_{axis}"], a[f"hi_{axis}"] - b[f"lo_{axis}"]]
+            spans.append(F.radians(F.greatest(*gaps) if far else F.greatest(F.lit(0.0), *(-gap for gap in gaps))))
+        return EARTH_RADIUS_M * F.hypot(spans[0], F.cos(F.radians(lat)) * spans[1])
+
+    # No path on the map is shorter than the great circle; the margins cover rounding and its bend.
+    return (length(False, F.greatest(a["hi_lat"], b["hi_lat"])) * 0.999,
+            length(True, F.least(a["lo_lat"], b["lo_lat"])) * 1.000001)
+
+
+BOX = ("lo_lat", "hi_lat", "lo_lon", "hi_lon")
+
+
+def box_of(lat: str, lon: str) -> list[Column]:
+    """Aggregates that give the box of a group of places."""
+    return [f(c).alias(f"{n}_{axis}") for axis, c in (("lat", lat), ("lon", lon)) for n, f in (("lo", F.min), ("hi", F.max))]

@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from beatline.operators.ids import sequential_ids, with_next
 from beatline.plans.assistant import audit_rows
-from beatline.sources.store import append_batch, appended_rows, publish_tables, published_tables
+from beatline.sources.store import append_batch, appended_rows, publish_tables, published_tables, stored_tables
 from beatline.sources.tables import read_table
 
 LOG = "agent_audit"
@@ -75,7 +74,7 @@ def mark_voice_questions(spark: SparkSession, base: str, store: str | None = Non
     """
     log, turns = audit_rows(spark, base), read_table(spark, base, "voice_turns")
     if store:
-        update = lambda: with_spoken_questions(_stored_log(spark, store, log), turns)
+        update = lambda: with_spoken_questions(stored_tables(spark, store).get(LOG, log), turns)
         publish_tables(spark, store, {LOG: update})
         marked = published_tables(spark, store)[LOG]
     else:
@@ -83,13 +82,6 @@ def mark_voice_questions(spark: SparkSession, base: str, store: str | None = Non
     return marked.select("audit_id", "input_mode", "detected_language", "session_id")
 
 
-def _stored_log(spark: SparkSession, store: str, first: DataFrame) -> DataFrame:
-    try:
-        return published_tables(spark, store)[LOG]
-    except LookupError:
-        return first
-
-
 MARK_VOICE_QUESTIONS_SQL = """
 WITH a AS (SELECT * FROM agent_audit QUALIFY row_number() OVER (PARTITION BY audit_id) = 1),
 t AS (SELECT audit_id, detected_language FROM voice_turns WHERE audit_id IS NOT NULL

@@ -1,18 +1,24 @@
-"""The nightly rebuild of the case store, and the checks that a release has to pass.
+"""The nightly rebuild of the case store, the loading of new reports, and the checks of a release.
 
 ``rebuild_case_store`` builds every table from the raw reports and publishes all of them as
-one version.  ``check_published_tables`` reads what was published, not fresh results.
+one version; ``load_station_files`` does so after merging new reports.
+``check_published_tables`` reads what was published, not fresh results.
 """
 
 from __future__ import annotations
 
+import uuid
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from beatline.operators.cases import distinct_reports, reports
+from beatline.operators.lineage import cut_lineage
 from beatline.plans import dimensions, facts, forecasting, hotspots, network, people, staging
-from beatline.sources.store import publish_tables, published_tables
+from beatline.sources.report_lines import import_report, parsed_lines
+from beatline.sources.store import Builder, publish_tables, published_tables, stored_tables
+from beatline.sources.tables import FIR_RECORDS, read_table, table_path
 from beatline.streaming.sinks import scratch_folder
 
 #: Tables that follow from the reports by fixed rules.
@@ -61,6 +67,11 @@ RELEASE_TABLES = {name: (CASE_TABLES | MODEL_TABLES)[name]
                   for name in ("stage_fir_records", "synthesize_chargesheets", "forecasts", "hotspots")}
 
 
+def builders(spark: SparkSession, base: str, models: bool) -> dict[str, Builder]:
+    tables = CASE_TABLES | (MODEL_TABLES if models else {})
+    return {name: partial(build, spark, base) for name, build in tables.items()}
+
+
 def rebuild_case_store(spark: SparkSession, base: str, store: str | None = None,
                        models: bool = True) -> DataFrame:
     """Build and publish every table of the case store; one row with its size for each case table.
@@ -71,8 +82,7 @@ def rebuild_case_store(spark: SparkSession, base: str, store: str | None = None,
     forecasts, hotspots and courts are left out.
     """
     store = store or scratch_folder(spark, "case-store")
-    builders = CASE_TABLES | (MODEL_TABLES if models else {})
-    publish_tables(spark, store, {name: partial(build, spark, base) for name, build in builders.items()})
+    publish_tables(spark, store, builders(spark, base, models))
     tables = published_tables(spark, store)
     return row_counts({name: tables[name] for name in CASE_TABLES}, "row_count")
 
@@ -84,6 +94,39 @@ def row_counts(tables: dict[str, DataFrame], column: str) -> DataFrame:
         for name, df in tables.items()))
 
 
+def load_station_files(spark: SparkSession, base: str, store: str | None = None,
+                       models: bool = True) -> DataFrame:
+    """Merge the stations' new report lines into the case table and bring every published table up to date.
+
+    One row per record number delivered: added, replaced, or unchanged if the case table has
+    the same values.  Of lines with one record number the last counts.  The case table is the one that the store
+    has published as ``fir_records``, or the given reports the first time.  All tables, the rejected lines and a
+    report per file are published as one version; if no case changes, nothing is.
+    """
+    store = store or scratch_folder(spark, "case-store")
+    lines = read_table(spark, base, "report_lines")
+    parsed = cut_lineage(parsed_lines(lines))
+    record = F.struct(*FIR_RECORDS.names)
+    delivered = parsed.where("reason IS NULL").groupBy("record.fir_id").agg(
+        F.max("line_id").alias("line_id"), F.max_by("record", "line_id").alias("record"))
+    stored = stored_tables(spark, store).get("fir_records")
+    known = distinct_reports(reports(spark, base)) if stored is None else stored
+    before = known.select("fir_id", record.alias("before"))
+    action = F.when(F.col("before").isNull(), "added").when(
+        F.col("before").eqNullSafe(F.col("record")), "unchanged").otherwise("replaced")
+    loaded = cut_lineage(delivered.join(before, "fir_id", "left").select("fir_id", "line_id", action.alias("action"), "record"))
+    if stored is None or not loaded.where("action <> 'unchanged'").isEmpty():
+        source = f"{store.rstrip('/')}/sources/{uuid.uuid4().hex}"
+        merged = known.join(loaded.select("fir_id"), "fir_id", "left_anti").select(FIR_RECORDS.names)
+        merged.unionByName(loaded.select("record.*")).write.parquet(table_path(source, "fir_records"))
+        read_table(spark, base, "district_geo").write.parquet(table_path(source, "district_geo"))
+        publish_tables(spark, store, builders(spark, source, models) | {
+            "fir_records": lambda: table_path(source, "fir_records"),
+            "rejected_lines": lambda: parsed.where("reason IS NOT NULL").drop("record"),
+            "import_report": lambda: import_report(lines, parsed)})
+    return loaded.drop("record")
+
+
 class ReleaseError(RuntimeError):
     """Published tables break a release rule."""
 

@@ -170,7 +170,10 @@ long_acts AS (
   FROM kept, range(1, len(sections) + 1) AS t(j))
 """
 
-PARSE_ACT_SECTIONS_SQL = CASE_BASE_SQL + _ACT_LONG_SQL + """
+#: Prelude for statements over the rows of ``parse_act_sections``, named ``long_acts``.
+ACT_SECTION_ROWS_SQL = CASE_BASE_SQL + _ACT_LONG_SQL
+
+PARSE_ACT_SECTIONS_SQL = ACT_SECTION_ROWS_SQL + """
 SELECT fir_id, crime_group_name, act_name, section_code, act_order, section_order FROM long_acts
 """
 

@@ -1,6 +1,6 @@
-"""Dispatch: which free patrol unit was closest to an incident when it happened.
+"""Dispatch: free patrol units near an incident, measured response times and the current roster.
 
-A unit's state lasts from one position report to the next.  States are filed by the hours
+To find the closest free unit, a unit's state lasts from one position report to the next.  States are filed by the hours
 that they touch and by cells of space; incidents look for free units in the cells around
 them, and those that found none close enough look again in cells four times as wide.
 """
@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from beatline.functions.geo import EARTH_RADIUS_M, haversine_m
 from beatline.operators.ids import with_next
 from beatline.operators.lineage import cut_lineage
-from beatline.plans.operations import incidents
+from beatline.plans.operations import incidents, updates
+from beatline.sources.sinks import publish
 from beatline.sources.tables import read_table
 
 FREE = ["on-patrol", "on-break"]
@@ -102,3 +103,117 @@ d AS (SELECT i.id, s.unit_id, s.ts,
 SELECT i.id AS incident_id, d.unit_id, d.m AS distance_m, d.ts AS position_at
 FROM i LEFT JOIN (SELECT * FROM d QUALIFY row_number() OVER (PARTITION BY id ORDER BY m, unit_id) = 1) d USING (id)
 """
+
+
+def _minutes(start: Column | str, end: Column | str) -> Column:
+    return (F.unix_micros(end) - F.unix_micros(start)) / F.lit(6e7)
+
+
+def station_response_times(spark: SparkSession, base: str) -> DataFrame:
+    """Per station, how long its incidents waited for a first unit and until they were resolved.
+
+    Updates dated before their incident and assignments of unknown units don't count.
+    """
+    units = read_table(spark, base, "patrol_units").select(F.col("id").alias("unit_id"))
+    u = updates(spark, base)
+    assigned = u.where(F.col("action") == "assign").join(units, "unit_id", "left_semi")
+    resolved = u.where((F.col("action") == "status") & (F.col("new_status") == "resolved"))
+    steps = assigned.unionByName(resolved).select(F.col("incident_id").alias("id"), "action", "at")
+    i = incidents(spark, base).select("id", "timestamp", "stationId")
+    waited = F.when(F.col("at") >= F.col("timestamp"), _minutes("timestamp", "at"))
+    each = i.join(steps, "id", "left").groupBy("id", "stationId").agg(*(
+        F.min(F.when(F.col("action") == action, waited)).alias(name)
+        for action, name in (("assign", "response"), ("status", "resolution"))))
+    return each.groupBy(F.col("stationId").alias("station_id")).agg(
+        F.count(F.lit(1)).alias("incidents"), F.count("response").alias("responded"),
+        F.count("resolution").alias("resolved"), F.avg("response").alias("avg_response_minutes"),
+        F.avg("resolution").alias("avg_resolution_minutes"))
+
+
+STATION_RESPONSE_TIMES_SQL = """
+WITH i AS (SELECT * FROM incident_feed QUALIFY row_number() OVER (PARTITION BY id) = 1),
+u AS (SELECT DISTINCT update_id, incident_id, "at", action, new_status, unit_id FROM incident_updates),
+e AS (SELECT i.id, i.stationId,
+             min(epoch_us(u."at") - epoch_us(i.timestamp))
+               FILTER (u.action = 'assign' AND u.unit_id IN (SELECT id FROM patrol_units)) / 6e7 AS response,
+             min(epoch_us(u."at") - epoch_us(i.timestamp))
+               FILTER (u.action = 'status' AND u.new_status = 'resolved') / 6e7 AS resolution
+      FROM i LEFT JOIN u ON u.incident_id = i.id AND u."at" >= i.timestamp GROUP BY ALL)
+SELECT stationId AS station_id, count(*) AS incidents, count(response) AS responded, count(resolution) AS resolved,
+       avg(response) AS avg_response_minutes, avg(resolution) AS avg_resolution_minutes
+FROM e GROUP BY stationId
+"""
+
+
+def refreshed_roster(units: DataFrame, pings: DataFrame, taken: DataFrame, now: Column) -> DataFrame:
+    """``units`` with their state at ``now`` and the figures of the month up to then.
+
+    ``taken`` has an assignment in each row: unit_id, incident_id, at, and the incident's
+    timestamp.  Where there is no report of a unit, its values stay.
+    """
+    report = F.struct("ts", "lat", "lng", "status", "speed_kmh")
+    placed = F.col("lat").isNotNull() & F.col("lng").isNotNull()
+    last = pings.where(F.col("ts") <= now).groupBy("unit_id").agg(
+        F.max(report).alias("ping"), F.max(F.when(placed, report)).alias("place"))
+    first = taken.where(F.col("at") <= now).groupBy("unit_id", "incident_id", "timestamp").agg(
+        F.min("at").alias("at"), F.max("at").alias("again"))
+    month, age = F.trunc("at", "month") == F.trunc(now, "month"), F.datediff(now, F.col("at"))
+    waited = F.when(month & (F.col("at") >= F.col("timestamp")), _minutes("timestamp", "at"))
+    work = first.groupBy("unit_id").agg(
+        F.max("again").alias("sent"), F.count_if(month).cast("int").alias("taken"), F.avg(waited).alias("waited"),
+        F.array(*(F.count_if(age == days) for days in range(6, -1, -1))).cast("array<int>").alias("week"))
+    sent = F.col("sent").isNotNull() & (F.col("ping").isNull() | (F.col("sent") > F.col("ping.ts")))
+    place = F.when(F.col("place").isNotNull(), F.struct("place.lat", "place.lng")).otherwise(F.col("position"))
+    state = units.join(last.withColumnRenamed("unit_id", "id"), "id", "left").join(
+        work.withColumnRenamed("unit_id", "id"), "id", "left")
+    return state.withColumns({
+        "status": F.when(sent, "dispatched").otherwise(F.coalesce("ping.status", "status")),
+        "position": place, "avgResponseTime": F.col("waited"),
+        "incidentsThisMonth": F.coalesce("taken", F.lit(0)),
+        "sparkline": F.coalesce("week", F.array_repeat(F.lit(0), 7)),
+    }).select(units.columns)
+
+
+def refresh_unit_roster(spark: SparkSession, base: str, as_of: str | None = None,
+                        out_dir: str | None = None) -> DataFrame:
+    """Each patrol unit's status and place at ``as_of``, and its measured figures of that month.
+
+    ``as_of`` is by default the time of the latest position report.  With ``out_dir``, the
+    roster is written with all its columns.
+    """
+    pings = read_table(spark, base, "unit_pings")
+    now = F.lit(as_of or pings.agg(F.max("ts")).first()[0]).cast("timestamp")
+    taken = updates(spark, base).where(F.col("action") == "assign").select("unit_id", "incident_id", "at").join(
+        incidents(spark, base).select(F.col("id").alias("incident_id"), "timestamp"), "incident_id")
+    roster = refreshed_roster(read_table(spark, base, "patrol_units"), pings, taken, now)
+    if out_dir:
+        roster = publish(roster, out_dir, "patrol_units")
+    return roster.select("id", "status", "position.lat", "position.lng", "incidentsThisMonth", "avgResponseTime",
+                         "sparkline")
+
+
+REFRESH_UNIT_ROSTER_SQL = """
+WITH now AS (SELECT max(ts) AS t FROM unit_pings),
+last AS (SELECT * FROM unit_pings QUALIFY row_number() OVER (PARTITION BY unit_id
+           ORDER BY ts DESC, lat DESC NULLS LAST, lng DESC NULLS LAST, status DESC NULLS LAST) = 1),
+place AS (SELECT * FROM unit_pings WHERE lat IS NOT NULL AND lng IS NOT NULL
+          QUALIFY row_number() OVER (PARTITION BY unit_id ORDER BY ts DESC, lat DESC, lng DESC) = 1),
+i AS (SELECT DISTINCT id, timestamp FROM incident_feed),
+a AS (SELECT u.unit_id, u.incident_id, i.timestamp, min(u."at") AS first, max(u."at") AS last
+      FROM incident_updates u JOIN i ON i.id = u.incident_id, now
+      WHERE u.action = 'assign' AND u."at" <= now.t GROUP BY ALL),
+w AS (SELECT unit_id, max(last) AS sent,
+             count(*) FILTER (date_trunc('month', first) = date_trunc('month', now.t)) AS n,
+             avg((epoch_us(first) - epoch_us(timestamp)) / 6e7)
+               FILTER (date_trunc('month', first) = date_trunc('month', now.t) AND first >= timestamp) AS waited,
+             list(now.t::DATE - first::DATE) AS ages
+      FROM a, now GROUP BY unit_id)
+SELECT p.id, CASE WHEN w.sent IS NOT NULL AND (last.ts IS NULL OR w.sent > last.ts) THEN 'dispatched'
+                  ELSE coalesce(last.status, p.status) END AS status,
+       coalesce(place.lat, p.position.lat) AS lat, coalesce(place.lng, p.position.lng) AS lng,
+       coalesce(w.n, 0)::INT AS incidentsThisMonth, w.waited AS avgResponseTime,
+       list_transform([6, 5, 4, 3, 2, 1, 0], lambda d: len(list_filter(coalesce(w.ages, []), lambda x: x = d))::INT)
+         AS sparkline
+FROM patrol_units p LEFT JOIN last ON last.unit_id = p.id LEFT JOIN place ON place.unit_id = p.id
+LEFT JOIN w ON w.unit_id = p.id
+"""

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from beatline.functions.dates import registered_date
-from beatline.functions.geo import EARTH_RADIUS_M, STATE_LAT, haversine_m, in_box
+from beatline.functions.geo import BOX, EARTH_RADIUS_M, STATE_LAT, box_distances_m, box_of, haversine_m, in_box
 from beatline.operators.cases import distinct_reports, reports
 from beatline.operators.lineage import cut_lineage
 
@@ -32,9 +32,8 @@ def located_cases(fir: DataFrame) -> DataFrame:
 
 def block_pairs(cases: DataFrame, metres: float) -> DataFrame:
     """Pairs of blocks that can hold a case and its precursor; ``whole`` if all their cases are near enough."""
-    first_last = [f(c).alias(f"{n}_{c}") for c in ("lat", "lon") for n, f in (("lo", F.min), ("hi", F.max))]
     blocks = cut_lineage(cases.groupBy(*BLOCK).agg(
-        F.count(F.lit(1)).alias("n"), F.max(F.struct("day", "fir_id")).alias("last"), *first_last))
+        F.count(F.lit(1)).alias("n"), F.max(F.struct("day", "fir_id")).alias("last"), *box_of("lat", "lon")))
     # Four blocks make a coarse cell as wide as the distance, so only the cells around it matter.
     coarse = {"cy": F.floor(F.col("y") / 4), "cx": F.floor(F.col("x") / 4)}
     steps = F.array(*(F.struct(*(F.lit(v).alias(k) for k, v in (("t", t), ("j", j), ("i", i))))
@@ -46,30 +45,23 @@ def block_pairs(cases: DataFrame, metres: float) -> DataFrame:
         (F.col("cx") + F.col("s.i")).alias("cx"))
     both = left.join(right, ["grp", "stretch", "cy", "cx"])
 
-    def reach(axis: str, far: bool):
-        gaps = [F.col(f"hi_{axis}") - F.col(f"a.lo_{axis}"), F.col(f"a.hi_{axis}") - F.col(f"lo_{axis}")]
-        if far:
-            return F.radians(F.greatest(*gaps))
-        return F.radians(F.greatest(F.lit(0.0), *(-gap for gap in gaps)))
-
-    def length(far: bool, lat):
-        return EARTH_RADIUS_M * F.hypot(reach("lat", far), F.cos(F.radians(lat)) * reach("lon", far))
-
-    # No path on the map is shorter than the great circle; the margins cover rounding and its bend.
-    farthest = length(True, F.least("a.lo_lat", "lo_lat")) * 1.000001
-    nearest = length(False, F.greatest("a.hi_lat", "hi_lat")) * 0.999
+    nearest, farthest = box_distances_m({c: F.col(f"a.{c}") for c in BOX}, {c: F.col(c) for c in BOX})
     return both.where(nearest <= metres).select(
         F.col("grp"), *(F.col(f"a.{c}").alias(c) for c in BLOCK[1:]),
         F.struct(*BLOCK[1:]).alias("b"), "n", "last", (farthest <= metres).alias("whole"))
 
 
-def near_repeats(cases: DataFrame, metres: float, days: int) -> DataFrame:
-    """Number of precursors and the latest one, for each of the ``located_cases`` that has any."""
+def located_blocks(cases: DataFrame, metres: float, days: int) -> DataFrame:
+    """``cases`` with the block that each lies in."""
     side = math.degrees(metres / EARTH_RADIUS_M) * 1.001 / 4
     wide = side / math.cos(math.radians(STATE_LAT[1]))  # as wide as that in the north as well
-    cases = cut_lineage(cases.withColumns({
-        "stretch": F.floor(F.col("day") / max(days, 1)), "y": F.floor(F.col("lat") / side),
-        "x": F.floor(F.col("lon") / wide)}))
+    return cases.withColumns({"stretch": F.floor(F.col("day") / max(days, 1)), "y": F.floor(F.col("lat") / side),
+                              "x": F.floor(F.col("lon") / wide)})
+
+
+def near_repeats(cases: DataFrame, metres: float, days: int) -> DataFrame:
+    """Number of precursors and the latest one, for each of the ``located_cases`` that has any."""
+    cases = cut_lineage(located_blocks(cases, metres, days))
     pairs = cut_lineage(block_pairs(cases, metres))
     met = cases.join(pairs, BLOCK).withColumn("earlier", F.col("b.stretch") < F.col("stretch"))
 

@@ -304,6 +304,61 @@ SELECT
 """
 
 
+#: Days that each range of the dashboard summary covers.
+RANGES = {"today": 1, "7d": 7, "30d": 30}
+
+
+def kpi_summary_range(spark: SparkSession, base: str, as_of: str = DEFAULT_AS_OF, range: str = "7d") -> DataFrame:
+    """The dashboard summary over the last days up to ``as_of``, and how the clearance rate has changed.
+
+    The rate is compared with that of as many whole days before.
+    """
+    if range not in RANGES:
+        raise ValueError(f"range {range!r} is none of {', '.join(RANGES)}")
+    days, now = RANGES[range], _ts(as_of)
+    today = F.to_date(now)
+    midnight, start, before = (F.date_sub(today, n).cast("timestamp") for n in (0, days - 1, 2 * days - 1))
+    at, closed = F.col("timestamp"), F.col("status") == "resolved"
+    mine, previous = at.between(start, now), (at >= before) & (at < start)
+    inc = incidents(spark, base).where(at.between(before, now)).agg(
+        F.count_if(mine & F.col("status").isin(OPEN_STATUSES)).alias("active_cases"),
+        F.count_if(mine & closed).alias("closed_cases"),
+        F.count_if(at >= midnight).alias("alerts_today"), F.count_if(mine).alias("_n"),
+        F.count_if(previous & closed).alias("_closed_before"), F.count_if(previous).alias("_n_before"))
+
+    def rate(part: str, whole: str):
+        return F.coalesce(F.try_divide(F.lit(100.0) * F.col(part), F.col(whole)), F.lit(0.0))
+
+    current = rate("closed_cases", "_n")
+    units = kpi_summary(spark, base, as_of).select("on_duty_units", "off_duty_units", "avg_response_time")
+    return side_by_side(inc, units).select(
+        "active_cases", "closed_cases", "alerts_today", F.bround(current, 1).alias("clearance_rate"),
+        F.bround(current - rate("_closed_before", "_n_before"), 1).alias("clearance_rate_trend"),
+        "on_duty_units", "off_duty_units", "avg_response_time")
+
+
+KPI_SUMMARY_RANGE_SQL = f"""
+WITH i AS (SELECT *, timestamp BETWEEN TIMESTAMP '{DEFAULT_AS_OF[:10]}' - INTERVAL 6 DAY
+                       AND TIMESTAMP '{DEFAULT_AS_OF}' AS mine,
+             timestamp >= TIMESTAMP '{DEFAULT_AS_OF[:10]}' - INTERVAL 13 DAY
+               AND timestamp < TIMESTAMP '{DEFAULT_AS_OF[:10]}' - INTERVAL 6 DAY AS previous
+           FROM incident_feed QUALIFY row_number() OVER (PARTITION BY id) = 1),
+s AS (SELECT count(*) FILTER (mine AND status IN ('new', 'dispatched', 'in-progress')) AS active_cases,
+             count(*) FILTER (mine AND status = 'resolved') AS closed_cases,
+             count(*) FILTER (mine AND timestamp >= TIMESTAMP '{DEFAULT_AS_OF[:10]}') AS alerts_today,
+             coalesce(100.0 * count(*) FILTER (mine AND status = 'resolved')
+                      / nullif(count(*) FILTER (mine), 0), 0) AS rate,
+             coalesce(100.0 * count(*) FILTER (previous AND status = 'resolved')
+                      / nullif(count(*) FILTER (previous), 0), 0) AS rate_before FROM i)
+SELECT active_cases, closed_cases, alerts_today, round_even(rate, 1) AS clearance_rate,
+       round_even(rate - rate_before, 1) AS clearance_rate_trend,
+       (SELECT count(*) FROM patrol_units WHERE status <> 'off-duty') AS on_duty_units,
+       (SELECT count(*) FROM patrol_units WHERE status = 'off-duty') AS off_duty_units,
+       coalesce((SELECT round_even(avg(avgResponseTime), 1) FROM patrol_units), 0.0) AS avg_response_time
+FROM s
+"""
+
+
 def kpi_trend_days(spark: SparkSession, base: str, as_of: str = DEFAULT_AS_OF,
                    days: int = 7) -> DataFrame:
     """Incidents per UTC day over the last ``days`` days up to ``as_of``'s date."""

@@ -39,11 +39,15 @@ OPEN_TABLES = {"build_crime_head_dim", "build_crime_sub_head_dim", "build_case_s
                "build_act_dim", "build_section_dim", "build_head_act_section"}
 NAMES = ("accused_name", "victim_name", "complainant_name")
 
+#: What a query may be made of.  Anything else is refused, such as scripts and scans of files or catalog tables.
+QUERY_NODES = {
+    "Aggregate", "CTERelationDef", "CTERelationRef", "Deduplicate", "Distinct", "Except", "Expand", "Filter",
+    "Generate", "GlobalLimit", "Intersect", "Join", "LateralJoin", "LocalLimit", "LocalRelation", "Offset",
+    "OneRowRelation", "Project", "Range", "RepartitionByExpression", "Sort", "SubqueryAlias", "Union", "View",
+    "Window", "WithCTE"}
 #: Expressions that run other code than Spark's own functions.
 FOREIGN_CODE = ("Reflect", "UDF", "UDAF", "UDTF", "UserDefined", "ScalaAggregator", "V2Function", "ApplyFunction")
 PLAN_EXPRESSION = "org.apache.spark.sql.catalyst.expressions.PlanExpression"
-#: Leaves of a plan that hold no stored rows.
-CONSTANT_ROWS = {"OneRowRelation", "LocalRelation", "Range", "CTERelationRef"}
 
 
 def scoped_tables(tables: dict[str, DataFrame], role: str, scope_id=None) -> dict[str, DataFrame]:
@@ -119,9 +123,9 @@ class ScopedStore:
                 name = node.desc().identifier()
                 if not node.isTempView() or name.database().isDefined() or name.table() not in self.tables:
                     raise ScopeError(f"{name.unquotedString()} is not open to this role")
-            elif not node.children().size() and _kind(node) not in CONSTANT_ROWS:
-                raise ScopeError("only the tables of the store can be read")
-            for kind in [_kind(node), *map(_kind, expressions)]:
+            elif _kind(node) not in QUERY_NODES:
+                raise ScopeError(f"only queries of the store's tables can run, not {_kind(node)}")
+            for kind in map(_kind, expressions):
                 if any(word in kind for word in FOREIGN_CODE):
                     raise ScopeError(f"{kind} runs code from outside the store")
         return df

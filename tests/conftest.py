@@ -53,6 +53,8 @@ def _norm(v):
         if math.isnan(v):
             return "nan"
         return v
+    if isinstance(v, dict):  # how DuckDB gives a struct
+        v = tuple(v.values())
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if hasattr(v, "tzinfo") and getattr(v, "tzinfo", None) is not None:
