@@ -5,17 +5,32 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SYMBOLS = "#*$%&|<>"
 WHITE = " \t\n\v\f\r"
+LONG = 5000  # words
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 MORE = ["n_lines", "n_distinct_words", "n_letters"]
 
 
+def repeated_in_long(words: list[bytes]) -> int:
+    """How many words lie in three words in a row that ``words`` has more than once, counted on numbers.
+
+    Tuples of the words of a very long text would take several times its memory.
+    """
+    numbers: dict[bytes, int] = {}
+    at = np.fromiter((numbers.setdefault(w, len(numbers)) for w in words), np.int64, len(words))
+    two = np.unique(at[:-1] * len(numbers) + at[1:], return_inverse=True)[1]
+    _, which, count = np.unique(two[:-1] * len(numbers) + at[2:], return_inverse=True, return_counts=True)
+    start = np.pad(count[which] > 1, 2)
+    return int((start[2:] | start[1:-1] | start[:-2]).sum())
+
+
 def text_counts(text: str) -> tuple[int, ...]:
     """The COUNTS and MORE of one text.
 
@@ -24,9 +39,12 @@ def text_counts(text: str) -> tuple[int, ...]:
     has more than once.
     """
     words = text.encode().split()  # of bytes: parts at ASCII white space only
-    seen = Counter(zip(words, words[1:], words[2:]))
-    repeated = 0
-    if len(seen) < len(words) - 2:
+    seen, repeated = (), 0
+    if len(words) > LONG:
+        repeated = repeated_in_long(words)
+    else:
+        seen = Counter(zip(words, words[1:], words[2:]))
+    if seen and len(seen) < len(words) - 2:
         covered = -1
         for at, three in enumerate(zip(words, words[1:], words[2:])):
             if seen[three] > 1:
