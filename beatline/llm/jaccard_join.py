@@ -6,14 +6,17 @@ any global order of the tokens, the first tokens of both must then share some.
 1. For one order after another, a document stays only if enough of its first tokens
    also occur among the first tokens of others.  What all orders leave are the documents
    that can have a partner at all; a short shared passage isn't enough.
-2. Documents with equal sets become one class.  Classes that share a first token form
-   families.
+2. Documents with equal sets become one class.  The tokens of a class are dealt into groups,
+   few enough that most groups of two similar sets are equal.  The first groups of both, the
+   fullest first, must then share one.  Classes that share a first group form families; a passage
+   that many texts have in common seldom fills a group, so it ties few of them together.
 3. Within families all classes are compared exactly, block by block, as products of
    token matrices.  Only a spanning star of each block's links is kept, never pairs.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections.abc import Iterator
 
 import numpy as np
@@ -92,13 +95,48 @@ def with_partners(docs: DataFrame, order: tuple[int, int], width: int, percent:
                     ((F.col("n_shingles") > 0) & (F.col("met") >= F.col("needed"))).alias("partner")))
 
 
+def size_levels(percent: int, longest: int = 1 << 40) -> list[int]:
+    """Set sizes at which a new level begins; sets that can be similar are on one level or on neighbouring ones."""
+    starts = [1]
+    while starts[-1] < longest:
+        starts.append(starts[-1] * 100 // min(percent, 95) + 1)
+    return starts
+
+
+def first_groups(tokens: np.ndarray, percent: int, levels: list[int]) -> np.ndarray:
+    """Keys of a set's first groups of tokens, for its own size level and the next one.
+
+    Two similar sets differ in ``d`` tokens at most, and thus in ``d`` groups, so that the first
+    ``d + 1`` groups of both, under any order of all groups, share one.  Small sets go by
+    single tokens, which are never empty.
+    """
+    n, keys = len(tokens), []
+    spread = (tokens & HASH) * np.uint64(ORDERS[1][1])
+    spread = (spread ^ (spread >> np.uint64(32))) * np.uint64(ORDERS[2][1])
+    own = bisect_right(levels, n)
+    for level in (own, own + 1) if n else ():
+        largest = levels[level] - 1
+        mark = np.uint64(level * ORDERS[2][1] % (1 << 64))
+        if largest < 64:
+            keys.append(tokens[:n - at_least(n, percent) + 1] + mark)
+            continue
+        count = 5 * (largest * (100 - percent) // percent) // 4 + 1
+        group = (spread >> np.uint64(20)) % np.uint64(count)
+        content = np.arange(count, dtype=np.uint64) * np.uint64(ORDERS[1][1]) + mark
+        np.add.at(content, group, spread)
+        size = np.bincount(group.astype(np.int64), minlength=count)
+        keys.append(content[np.lexsort((content, -size))[:n * (100 - percent) // percent + 1]])
+    return np.concatenate(keys) if keys else tokens
+
+
 def families(classes: DataFrame, width: int, percent: int) -> DataFrame:
-    """``doc`` and ``family``: classes that share a first token, directly or through others."""
+    """``doc`` and ``family``: classes that share a first group of tokens, directly or through others."""
+    levels = size_levels(percent)
+
     def tokens(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for doc, text in zip(batch["doc"], batch["text"]):
-                keys = shingle_hashes(text, width)
-                keys = keys[:len(keys) - at_least(len(keys), percent) + 1]
+                keys = first_groups(shingle_hashes(text, width), percent, levels)
                 yield pd.DataFrame({"token": keys.view(np.int64), "doc": doc})
 
     rows = saved(classes.select("doc", "text").mapInPandas(tokens, "token long, doc long"), "tokens")

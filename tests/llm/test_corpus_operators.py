@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from beatline.llm import (byte_bpe, class_lm, decontaminate, jaccard_join, license_scan,
-                          quality_rules, suffix_dedup, token_counts, token_store, warc)
+                          quality_rules, suffix_dedup, text_stats, token_counts, token_store, warc)
 from beatline.llm.common import shared_folder
 from beatline.llm.pieces import PieceEncoder
 
@@ -255,3 +255,32 @@ def test_all_but_rare_words_are_clustered_by_their_neighbours(spark):
         ids, ending, _ = next(class_lm.words([" ".join(kind)]))
         kinds.append(set(model.label[model.units.of(ids, ending)].tolist()))
     assert len(model.units.ids) == 3000 and not kinds[0] & kinds[1]
+
+
+def test_similar_sets_share_a_first_group():
+    """Random sets, many of them right at the limit; and texts with one passage in common seldom do."""
+    rng = np.random.default_rng(1)
+    new = lambda n: rng.integers(0, 1 << 63, n).astype(np.uint64)
+    for percent in (80, 100, 85):
+        levels = jaccard_join.size_levels(percent)
+        share = lambda *sets: len(np.intersect1d(*(jaccard_join.first_groups(s, percent, levels) for s in sets))) > 0
+        similar = 0
+        for size in rng.integers(1, 600, 1500):
+            one = np.unique(new(size))
+            kept = rng.permutation(one)[rng.integers(0, size * (100 - percent) // 100 + 1):]
+            two = np.unique(np.concatenate([kept, new(rng.integers(0, size * (100 - percent) // percent + 1))]))
+            common = len(np.intersect1d(one, two))
+            if common and 100 * common >= percent * (len(one) + len(two) - common):
+                similar += 1
+                assert share(one, two)
+        assert similar > 500
+    passage = new(40)
+    ties = sum(share(*(np.unique(np.concatenate([passage, new(200)])) for _ in range(2))) for _ in range(200))
+    assert ties < 20
+
+
+def test_long_texts_count_repeated_words_alike():
+    rng = random.Random(2)
+    for n in (3, 4, 50, 400):
+        words = [rng.choice([b"a", b"b", b"c", b"d", b"e%d" % (i % 97)]) for i in range(n)]
+        assert text_stats.repeated_in_long(words) == text_stats.text_counts(b" ".join(words).decode())[4]
