@@ -17,11 +17,13 @@ any global order of the tokens, the first tokens of both must then share some.
 from __future__ import annotations
 
 from bisect import bisect_right
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from functools import reduce
+from hashlib import blake2b
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from beatline.llm.common import read, saved
@@ -61,38 +63,47 @@ def first_tokens(tokens: np.ndarray, order: tuple[int, int], percent: int) -> tu
     return keys[:n - at_least(n, percent) + more], max(1, at_least(n, percent) // 10)
 
 
-def with_partners(docs: DataFrame, order: tuple[int, int], width: int, percent: int) -> DataFrame:
-    """``doc``, ``n_shingles`` and ``partner``: whether the order leaves the document a partner."""
+def with_partners(docs: DataFrame, orders: Sequence[tuple[int, int]], width: int, percent: int) -> DataFrame:
+    """``doc``, ``n_shingles``, ``sets`` and ``partner``: whether every order leaves the document a partner.
+
+    ``sets`` has a digest of the shingles of each text of the document.
+    """
     def tokens(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             sets = [shingle_hashes(text, width) for text in batch["text"]]
-            firsts = [first_tokens(s, order, percent) for s in sets]
-            lengths = [len(keys) for keys, _ in firsts]
-            keys = np.concatenate([keys for keys, _ in firsts])
-            owner = np.repeat(np.arange(len(batch)), lengths)
-            # Tokens that meet within the batch are settled here; one row stands for all.
-            distinct, first, where, count = np.unique(
-                keys, return_index=True, return_inverse=True, return_counts=True)
-            often = count > 1
-            met = np.bincount(owner[often[where]], minlength=len(batch))
             docs = batch["doc"].to_numpy()
-            yield pd.DataFrame({"token": distinct.view(np.int64), "doc": docs[owner[first]],
-                                "shared": np.where(often, -1, 0), "n_shingles": 0, "needed": 0})
-            # One more row for each document, under a key of its own.
-            yield pd.DataFrame({"token": (docs.astype(np.uint64) * np.uint64(ORDERS[1][1])).view(np.int64), "doc": docs, "shared": met,
-                                "n_shingles": [len(s) for s in sets],
-                                "needed": [needed for _, needed in firsts]})
-
-    rows = docs.mapInPandas(tokens, "token long, doc long, shared long, n_shingles long, needed long")
+            for turn, order in enumerate(orders):
+                firsts = [first_tokens(s, order, percent) for s in sets]
+                lengths = [len(keys) for keys, _ in firsts]
+                keys = np.concatenate([keys for keys, _ in firsts]) + np.uint64(turn)
+                owner = np.repeat(np.arange(len(batch)), lengths)
+                # Tokens that meet within the batch are settled here; one row stands for all.
+                distinct, first, where, count = np.unique(
+                    keys, return_index=True, return_inverse=True, return_counts=True)
+                often = count > 1
+                met = np.bincount(owner[often[where]], minlength=len(batch))
+                yield pd.DataFrame({"token": distinct.view(np.int64), "doc": docs[owner[first]], "turn": turn,
+                                    "shared": np.where(often, -1, 0), "n_shingles": 0, "needed": 0, "set": None})
+                # One more row for each document, under a key of its own.
+                yield pd.DataFrame({
+                    "token": (docs.astype(np.uint64) * np.uint64(ORDERS[1][1])).view(np.int64), "doc": docs,
+                    "turn": turn, "shared": met, "n_shingles": [len(s) for s in sets],
+                    "needed": [needed for _, needed in firsts],
+                    "set": None if turn else [blake2b(s.tobytes(), digest_size=16).digest() for s in sets]})
+
+    rows = docs.mapInPandas(
+        tokens, "token long, doc long, turn int, shared long, n_shingles long, needed long, set binary")
     same = Window.partitionBy("token").orderBy("doc")
     token = F.col("needed") == 0
     beside = F.coalesce(F.lag(token).over(same), F.lead(token).over(same), F.lit(False))
     met = F.when(~token, F.col("shared")).when((F.col("shared") == 0) & beside, 1).otherwise(0)
+    mine = [F.col("turn") == turn for turn in range(len(orders))]
+    # Of several texts under one key, the one that needs least decides, so that none loses a partner.
+    enough = [F.sum(F.when(m, F.col("met"))) >= F.min(F.when(m & ~token, F.col("needed"))) for m in mine]
     return (rows.withColumn("met", met).where("met > 0 or needed > 0")
-            .groupBy("doc").agg(F.sum("met").alias("met"), F.max("n_shingles").alias("n_shingles"),
-                                F.max("needed").alias("needed"))
-            .select("doc", "n_shingles",
-                    ((F.col("n_shingles") > 0) & (F.col("met") >= F.col("needed"))).alias("partner")))
+            .groupBy("doc").agg(F.max("n_shingles").alias("n_shingles"), F.collect_set("set").alias("sets"),
+                                reduce(Column.__and__, enough).alias("enough"))
+            .select("doc", "n_shingles", "sets", ((F.col("n_shingles") > 0) & F.col("enough")).alias("partner")))
 
 
 def size_levels(percent: int, longest: int = 1 << 40) -> list[int]:
@@ -204,25 +215,15 @@ def similar_groups(df: DataFrame, key: str = "doc_id", text: str = "text", width
     """
     docs = df.select(F.coalesce(F.col(key).cast("long"), F.lit(NO_ID)).alias("doc"),
                      F.coalesce(F.col(text), F.lit("")).alias("text"))
-    profile = saved(with_partners(docs, ORDERS[0], width, percent), "profile", release=True)
+    profile = saved(with_partners(docs, ORDERS[:1], width, percent).drop("sets"), "profile", release=True)
     left = saved(docs.join(profile.where("partner").select("doc"), "doc"), "candidates",
                  release=True)
-    for order in ORDERS[1:]:
-        partners = with_partners(left, order, width, percent).where("partner").select("doc")
-        left = left.join(saved(partners, "partners"), "doc")
-
-    @F.pandas_udf("binary")
-    def fingerprint(texts: pd.Series) -> pd.Series:
-        import hashlib
-
-        return pd.Series([hashlib.blake2b(shingle_hashes(t, width).tobytes(), digest_size=16)
-                         .digest() for t in texts], dtype=object)
-
-    left = saved(left.withColumn("set", fingerprint("text")), "candidates", release=True)
-    member = left.groupBy("set").agg(F.min("doc").alias("class"))
-    same = left.select("doc", "set").join(member, "set").select("doc", "class")
-    classes = saved(left.join(member.select(F.col("class").alias("doc"), "set"), ["doc", "set"])
-                    .dropDuplicates(["doc", "set"]), "classes")
+    sets = saved(with_partners(left, ORDERS[1:], width, percent).where("partner").select(
+        "doc", F.explode("sets").alias("set")), "sets", release=True)
+    member = sets.groupBy("set").agg(F.min("doc").alias("class"))
+    same = sets.join(member, "set").select("doc", "class")
+    # Texts are moved for one document of each class only.
+    classes = saved(left.join(member.select(F.col("class").alias("doc")).distinct(), "doc"), "classes", release=True)
     family = families(classes, width, percent).join(
         profile.select("doc", "n_shingles"), "doc")
 

@@ -284,3 +284,10 @@ def test_long_texts_count_repeated_words_alike():
     for n in (3, 4, 50, 400):
         words = [rng.choice([b"a", b"b", b"c", b"d", b"e%d" % (i % 97)]) for i in range(n)]
         assert text_stats.repeated_in_long(words) == text_stats.text_counts(b" ".join(words).decode())[4]
+
+
+def test_a_second_longer_text_under_a_key_keeps_the_links_of_the_first(spark):
+    text, other = " ".join(prose(1, 60)), " ".join(prose(2, 900))
+    docs = spark.createDataFrame([(5, text), (5, other), (3, text), (4, other), (9, "alone in the world today")], "doc_id long, text string")
+    found = {r.doc_id: r.component_id for r in jaccard_join.similar_groups(docs).collect()}
+    assert found == {3: 3, 4: 3, 5: 3, 9: 9}
