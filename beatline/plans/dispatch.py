@@ -1,7 +1,7 @@
 """Dispatch: free patrol units near an incident, measured response times and the current roster.
 
-To find the closest free unit, a unit's state lasts from one position report to the next.  States are filed by the hours
-that they touch and by cells of space; incidents look for free units in the cells around
+To find the closest free unit, a unit's state lasts from one position report to the next.  States are filed by the slots
+of time that they touch and by cells of space; incidents look for free units in the cells around
 them, and those that found none close enough look again in cells four times as wide.
 """
 
@@ -20,8 +20,8 @@ from beatline.sources.tables import read_table
 FREE = ["on-patrol", "on-break"]
 
 
-def _hour(ts: Column | str) -> Column:
-    return F.floor(F.unix_timestamp(ts) / 3600)
+def _slot(ts: Column | str, seconds: int) -> Column:
+    return F.floor(F.unix_timestamp(ts) / seconds)
 
 
 def _cell(lat: str, lon: str, metres: float) -> list[Column]:
@@ -32,16 +32,25 @@ def _cell(lat: str, lon: str, metres: float) -> list[Column]:
 
 
 def free_units(pings: DataFrame, until: Column | str) -> DataFrame:
-    """Free units by hour: where each was, from when and until when.
+    """States of free units: where each was, from when and until when.
 
     Of reports with one time, the greatest counts; a unit's last state lasts until ``until``.
     """
     at = pings.where(F.col("lat").isNotNull() & F.col("lng").isNotNull() & F.col("ts").isNotNull()).groupBy(
         "unit_id", "ts").agg(F.max(F.struct("lat", "lng", "status", "speed_kmh")).alias("s"))
     states = with_next(at, ["unit_id"], ["ts"], {"next_ts": "ts"}).where(F.col("s.status").isin(FREE))
-    end = F.coalesce("next_ts", until)
-    return states.where(_hour("ts") <= _hour(end)).select(
-        "unit_id", "ts", "next_ts", "s.lat", "s.lng", F.explode(F.sequence(_hour("ts"), _hour(end))).alias("hour"))
+    return states.select("unit_id", "ts", "next_ts", "s.lat", "s.lng", F.coalesce("next_ts", until).alias("end")).where("ts <= end")
+
+
+def by_slot(states: DataFrame) -> tuple[DataFrame, int]:
+    """``states`` once for each slot of time they touch, and the seconds of a slot.
+
+    A slot lasts as long as the mean state, so there are at most about two rows a state, and few
+    states of a unit in a slot however often it reports.
+    """
+    lasting = F.unix_timestamp("end") - F.unix_timestamp("ts")
+    seconds = max(1, round(states.agg(F.avg(lasting)).first()[0] or 1))
+    return states.withColumn("slot", F.explode(F.sequence(_slot("ts", seconds), _slot("end", seconds)))).drop("end"), seconds
 
 
 def closest_units(places: DataFrame, states: DataFrame, metres: float = 2000.0) -> DataFrame:
@@ -49,14 +58,16 @@ def closest_units(places: DataFrame, states: DataFrame, metres: float = 2000.0)
 
     The search begins in cubes of ``metres`` and ends with one that holds the globe.
     """
-    left, found, steps = places.withColumn("hour", _hour("at")), [], F.array(*map(F.lit, (-1, 0, 1)))
+    states, seconds = by_slot(states)
+    left, found, steps = places.withColumn("slot", _slot("at", seconds)), [], F.array(*map(F.lit, (-1, 0, 1)))
     while True:
         cell = ["c0", "c1", "c2"]
         filed = states.withColumns(dict(zip(cell, _cell("lat", "lng", metres))))
         around = left.withColumns(dict(zip(cell, _cell("y", "x", metres))))
         for c in cell:
             around = around.withColumn("step", F.explode(steps)).withColumn(c, F.col(c) + F.col("step")).drop("step")
-        free = around.join(filed, ["hour", *cell]).where(
+        # Both sides hold many more rows than their tables' sizes suggest: neither may be broadcast.
+        free = around.join(filed.hint("merge"), ["slot", *cell]).where(
             (F.col("ts") <= F.col("at")) & (F.col("next_ts").isNull() | (F.col("next_ts") > F.col("at"))))
         away = haversine_m(F.col("y"), F.col("x"), F.col("lat"), F.col("lng"))
         best = free.select("id", F.struct(away.alias("distance_m"), "unit_id", F.col("ts").alias("position_at")).alias("u"))

@@ -47,6 +47,18 @@ def test_far_units_are_found_too(spark):
     assert {(r.id, r.unit_id, round(r.distance_m / 1000)) for r in found} == {("a", "u1", 20015), ("b", "u1", 0)}
 
 
+def test_search_stays_in_proportion_to_reports(spark, capsys):
+    """Reports made up for the test: one unit reports each second, another one was silent for a year."""
+    start = F.lit("2025-01-01 00:00:00").cast("timestamp")
+    often = spark.range(1000).select(F.lit("u1").alias("unit_id"), F.timestamp_seconds(F.unix_timestamp(start) + F.col("id")).alias("ts"))
+    pings = often.unionByName(spark.range(1).select(F.lit("u2").alias("unit_id"), start.alias("ts"))).select(
+        "*", F.lit(1.0).alias("lat"), F.lit(2.0).alias("lng"), F.lit("on-patrol").alias("status"), F.lit(0.0).alias("speed_kmh"))
+    states = dispatch.free_units(pings, F.lit("2026-01-01 00:00:00").cast("timestamp"))
+    assert dispatch.by_slot(states)[0].count() <= 2 * 1001 + 2
+    states.explain()
+    assert "SortMergeJoin" in capsys.readouterr().out  # each report's next one is not looked up in a broadcast table
+
+
 @pytest.mark.parametrize("scale", ["odd", "sf0.01"])
 def test_alerts_match_sql(spark, scale):
     assert_same(overdue.overdue_incident_alerts(spark, data_dir(scale)), data_dir(scale), overdue.OVERDUE_INCIDENT_ALERTS_SQL)
