@@ -163,3 +163,26 @@ def test_largest_clusters_default_district(spark):
     rows = hs.largest_dbscan_clusters(spark, base).collect()
     assert rows and [r.rank for r in rows] == list(range(1, len(rows) + 1))
     assert all(rows[i].size >= rows[i + 1].size for i in range(len(rows) - 1))
+
+
+def test_crowded_cells_are_not_compared_point_by_point(spark, monkeypatch):
+    """Places made up for the test: two crowds whose closest people are 199.9 m or 200.1 m apart."""
+    rng, metre, rows = np.random.default_rng(3), math.degrees(1 / 6_371_000), []
+    for district, gap in (("linked", 199.9), ("apart", 200.1)):
+        for south, sign in ((15.0, -1), (15.0 + gap * metre, 1)):
+            rows.append((len(rows), district, south, 76.0))
+            rows += [(len(rows) + i, district, south + sign * (1e-5 + 3e-4 * a), 76.0 + 4e-4 * (b - 0.5))
+                     for i, (a, b) in enumerate(rng.random((500, 2)))]
+    pts = spark.createDataFrame([(int(r[0]), r[1], float(r[2]), float(r[3])) for r in rows],
+                                "fir_id long, district_name string, latitude double, longitude double")
+    want = {r.fir_id: (r.district_name, r.cluster_id) for r in sp.dbscan(pts).collect()}
+    compared, join = [], sp.salted_join
+
+    def counted(*args):
+        compared.append(join(*args))
+        return compared[-1]
+
+    monkeypatch.setattr(sp, "salted_join", counted)
+    assert {r.fir_id: (r.district_name, r.cluster_id) for r in sp.dbscan_cells(pts).collect()} == want
+    assert set(want.values()) == {("linked", 0), ("apart", 0), ("apart", 1)}
+    assert sum(df.count() for df in compared) <= 50 * len(rows)

@@ -4,6 +4,7 @@ from collections import defaultdict
 
 import pytest
 
+from beatline.operators import graph as g
 from beatline.plans import network as nw
 from beatline.plans import people as pl
 from tests.conftest import data_dir
@@ -185,3 +186,13 @@ def test_spellings_of_a_district_are_one_network(spark, monkeypatch):
     monkeypatch.setattr(nw.pp, "persisted_accused", lambda _: accused)
     found = nw.most_connected_offenders(spark, "", district="north").collect()
     assert [(r.repeat_pool_id, r.connection_count) for r in found] == [(7, 2)]
+
+
+def test_components_of_a_long_path_take_few_rounds(spark, monkeypatch):
+    tables, write = [], g.written
+    monkeypatch.setattr(g, "written", lambda df: tables.append(df) or write(df))
+    nodes = spark.range(400).selectExpr("'d' AS scope", "id AS node")
+    links = spark.range(398).selectExpr("'d' AS scope", "id AS src", "id + 1 AS dst")
+    found = {r.node: r.component for r in g.connected_components(nodes, links).collect()}
+    assert found == {i: 399 if i == 399 else 0 for i in range(400)}
+    assert 1 < len(tables) <= 14
