@@ -63,3 +63,29 @@ def test_crime_no_fixture():
     # category "1", district 5, station 37, year 2023, third case of its group
     parts = ["1", "5".zfill(4), "37".zfill(4), "2023", "3".zfill(5)]
     assert "".join(parts) == "100050037202300003"
+
+
+FIR_COLUMNS = """fir_id long, district_name string, unit_name string, unit_id long, fir_year int, fir_month int,
+    fir_day int, fir_type string, fir_stage string, crime_group_name string, crime_head_name string, latitude double,
+    longitude double, act_section string, io_name string, kgid string, male int, female int, boy int, girl int,
+    accused_count int, arrested_count int, chargesheeted_count int"""
+
+
+def test_numbering_moves_only_what_the_tables_are_made_of(spark, tmp_path, monkeypatch):
+    # Reports made up for the test.
+    rows = [(i, "North", "Station", 7, 2023, 5, i, "Heinous", "Open", "THEFT", "Bicycle", 15.0, 75.0, "Act 1",
+             "Officer", "k1", 1, 0, 0, 0, 2, 1, 0) for i in (3, 1, 2)]
+    spark.createDataFrame(rows, FIR_COLUMNS).write.parquet(f"{tmp_path}/fir_records.parquet")
+    spark.createDataFrame([("North", 15.0, 75.0, 100.0)], "district_name string, latitude double, longitude double, "
+                          "area_km2 double").write.parquet(f"{tmp_path}/district_geo.parquet")
+    moved, number = [], fc.sequential_ids
+
+    def numbered(df, *args, **kwargs):
+        moved.append(set(df.columns))
+        return number(df, *args, **kwargs)
+
+    monkeypatch.setattr(fc, "sequential_ids", numbered)
+    master = fc.build_case_master(spark, str(tmp_path)).orderBy("case_id").collect()
+    wide = fc.build_case_wide(spark, str(tmp_path)).orderBy("case_id").collect()
+    assert [r.registered_date.day for r in master] == [r.registered_date.day for r in wide] == [1, 2, 3]
+    assert len(moved) == 3 and not set.union(*moved) & {"act_section", "io_name", "kgid", "raw_stage", "fir_month"}
