@@ -92,3 +92,13 @@ def test_masking(spark, odd):
     high = pl.masked_people(spark, odd, clearance=3).collect()
     assert len(low) == len(high) and all(r.accused_name is None for r in low)
     assert all(r.accused_name for r in high)
+
+
+def test_accused_are_stored_without_what_is_drawn(spark, monkeypatch):
+    from beatline.operators import ids, people
+    from beatline.operators.cases import cases
+    stored, write = [], ids.written
+    monkeypatch.setattr(ids, "written", lambda df: stored.append(df.columns) or write(df))
+    found = people.accused(cases(spark, data_dir("sf0.001"))).orderBy("fir_id", "k").collect()
+    assert [r.accused_master_id for r in found] == list(range(1, len(found) + 1))
+    assert len(stored) == 1 and not {"accused_name", "age_year", "gender_id"} & set(stored[0])
