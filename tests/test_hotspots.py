@@ -186,3 +186,12 @@ def test_crowded_cells_are_not_compared_point_by_point(spark, monkeypatch):
     assert {r.fir_id: (r.district_name, r.cluster_id) for r in sp.dbscan_cells(pts).collect()} == want
     assert set(want.values()) == {("linked", 0), ("apart", 0), ("apart", 1)}
     assert sum(df.count() for df in compared) <= 50 * len(rows)
+
+
+def test_clustering_keeps_its_steps_as_tables(spark, small_base):
+    from pathlib import Path
+    from urllib.parse import urlparse
+    folder = Path(urlparse(spark.sparkContext.getCheckpointDir()).path)
+    before = set(folder.glob("rdd-*")), set(folder.glob("table-*"))
+    hs.dbscan_hotspots(spark, small_base).count()
+    assert set(folder.glob("rdd-*")) == before[0] and set(folder.glob("table-*")) > before[1]
