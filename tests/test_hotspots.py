@@ -110,6 +110,22 @@ def test_silhouette_matches_numpy(spark):
     assert coarse == pytest.approx(float(np.mean(s)), abs=5e-3)
 
 
+@pytest.mark.parametrize("size", [40, 900])
+def test_silhouette_of_clusters_a_few_metres_wide(spark, size):
+    rng = np.random.default_rng(size)
+    X = np.concatenate([rng.normal(0, 2e-5, (size, 2)) + centre for centre in ([15.0, 76.0], [15.0, 76.00006], [15.1, 76.0])])
+    lab = np.repeat([0, 1, 2], size)
+    df = spark.createDataFrame([("d", float(y), float(x), int(c)) for (y, x), c in zip(X, lab)],
+                               "district_name string, latitude double, longitude double, cluster_id int")
+    R = np.radians(X)
+    D = np.sqrt(((R[:, None, :] - R[None, :, :]) ** 2).sum(-1))
+    mean = np.stack([D[:, lab == c].mean(1) for c in range(3)], 1)
+    a = mean[np.arange(len(X)), lab] * size / (size - 1)
+    mean[np.arange(len(X)), lab] = np.inf
+    b = mean.min(1)
+    assert sp.silhouette(df).first().silhouette == pytest.approx(float(((b - a) / np.maximum(a, b)).mean()), abs=1e-4)
+
+
 def test_selection_and_summary(spark):
     base = data_dir("sf0.001")
     bench, _ = hs.hotspot_benchmark(spark, base)
