@@ -126,6 +126,26 @@ def test_silhouette_of_clusters_a_few_metres_wide(spark, size):
     assert sp.silhouette(df).first().silhouette == pytest.approx(float(((b - a) / np.maximum(a, b)).mean()), abs=1e-4)
 
 
+def test_kmeans_settles_without_storing_its_rounds(spark):
+    from beatline.operators import lineage
+    rng = np.random.default_rng(3)
+    rows = [(i, d, float(cy + e), float(76 + f)) for i, (d, cy, e, f) in enumerate(
+        (d, cy, *rng.normal(0, 0.001, 2)) for d in ("a", "b") for cy in (12.0, 13.0, 14.0) for _ in range(20))]
+    pts = spark.createDataFrame(rows, "fir_id long, district_name string, latitude double, longitude double")
+    with pytest.MonkeyPatch.context() as patch:
+        tables = []
+        patch.setattr(sp, "written", lambda df: tables.append(1) or lineage.written(df))
+        got = sp.kmeans(pts, ks=(1, 3), iterations=15).toPandas()
+    assert len(tables) == 1  # the positions; rounds store nothing
+    assert len(got) == 2 * len(rows) and set(got[got.k == 1].cluster_id) == {0}
+    R = np.radians(got[["latitude", "longitude"]].to_numpy())
+    for _, g in got.groupby(["district_name", "k"]):
+        X, c = R[g.index], g.cluster_id.to_numpy()
+        centres = np.stack([X[c == i].mean(0) for i in sorted(set(c))])
+        nearest = ((X[:, None] - centres[None]) ** 2).sum(-1).argmin(1)
+        assert (np.array(sorted(set(c)))[nearest] == c).all()
+
+
 def test_selection_and_summary(spark):
     base = data_dir("sf0.001")
     bench, _ = hs.hotspot_benchmark(spark, base)
